@@ -84,15 +84,18 @@ def strict_object_map(value: Column) -> Column:
 
     Strict means double-quoted names and strings and nothing after the closing
     brace.  A repeated key keeps its last value.  Strings lose their quotes;
-    numbers, booleans, objects and arrays keep their JSON text.
+    numbers, booleans, objects and arrays keep their JSON text.  The quadratic
+    clean-up of repeated keys only runs for the rare objects that have them.
     """
     whole = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
     parsed = F.from_json(value, T.MapType(T.StringType(), T.StringType()),
                          {"allowSingleQuotes": "false"})
+    keys = F.map_keys(parsed)
     entries = F.map_entries(parsed)
-    last_wins = F.filter(entries, lambda e, i: F.size(
-        F.filter(entries, lambda x, j: (j > i) & (x["key"] == e["key"]))) == 0)
-    return F.when(whole & parsed.isNotNull(), F.map_from_entries(last_wins))
+    last_wins = F.map_from_entries(F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"])))
+    deduped = F.when(F.size(F.array_distinct(keys)) == F.size(keys), parsed).otherwise(last_wins)
+    return F.when(whole & parsed.isNotNull(), deduped)
 
 
 def strict_object_keys(value: Column) -> Column:
@@ -102,25 +105,40 @@ def strict_object_keys(value: Column) -> Column:
 
 def strict_json_variant(value: Column) -> Column:
     """The message as a variant when it is a strict JSON object with no repeated
-    key (double quotes, no trailing text); null otherwise."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.get(single, 0)
-    is_object = F.schema_of_variant(first).startswith("OBJECT")
-    return F.when((F.size(single) == 1) & is_object, first)
+    key (double quotes, no trailing text); null otherwise.
 
+    The text is parsed inside brackets, so trailing text makes the parse fail,
+    and the array must hold exactly one element that starts with '{'.
+    """
+    wrapped_text = F.concat(F.lit("["), value, F.lit("]"))
+    wrapped = F.try_parse_json(wrapped_text)
+    single = F.json_array_length(wrapped_text) == 1
+    is_object = value.rlike(r"^\s*\{")
+    return F.when(is_object & single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def _leaf_parts(v: Column, i: int) -> list[Column]:
+    """A leaf's JSON text and its value read as text, computed once per leaf."""
+    return [F.to_json(v).alias(f"_t{i}"), F.try_variant_get(v, "$", "string").alias(f"_s{i}")]
+
+
+def _coerce_leaf(text: Column, as_string: Column, field: T.StructField) -> Column:
+    """One leaf converted to the field's type from its JSON text.
 
-def _coerce_leaf(v: Column, field: T.StructField) -> Column:
-    kind = F.schema_of_variant(v)
+    The first character of the JSON text tells the kind, which is cheaper than
+    asking for the variant's schema: '"' a string, '{' or '[' a container,
+    ``null``, otherwise a number or boolean.
+    """
+    first = F.substring(text, 1, 1)
     if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         target = field.dataType.simpleString()
-        return (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", target))
-                 .when(kind == "STRING", F.try_variant_get(v, "$", "string").try_cast(target)))
+        return (F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast(target))
+                 .when((first == '"') & as_string.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(as_string).try_cast(target)))
     if isinstance(field.dataType, T.StringType):
-        return (F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(None).cast("string"))
-                 .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-                 .otherwise(F.to_json(v)))
-    return F.try_variant_get(v, "$", field.dataType.simpleString())
+        return (F.when(first == '"', as_string)
+                 .when(first.isin("{", "[") | (text == "null"), F.lit(None).cast("string"))
+                 .otherwise(text))
+    return as_string.try_cast(field.dataType)
 
 
 def decode_json_coerce(df: DataFrame, schema: T.StructType, value: str = "value") -> DataFrame:
@@ -129,14 +147,17 @@ def decode_json_coerce(df: DataFrame, schema: T.StructType, value: str = "value"
     ``ok`` is true for a strict JSON object.  Fields are matched by name with case
     kept; integer fields accept integer text (``"1711"``); text fields keep
     strings, render numbers and booleans as JSON text and drop objects and arrays.
+    The message is parsed once into a variant and cast to a struct of variant
+    leaves by name; each leaf is rendered once.
     """
-    v = strict_json_variant(F.col(value))
-    fields = [_coerce_leaf(F.try_variant_get(v, f"$['{f.name}']", "variant"), f).alias(f.name)
-              for f in schema.fields]
-    return (df.withColumn("_v", v)
-              .select(*LINEAGE, F.col("_v").isNotNull().alias("ok"),
-                      *[F.when(F.col("_v").isNotNull(), c) for c in fields])
-              .toDF(*LINEAGE, "ok", *[f.name for f in schema.fields]))
+    as_struct = "struct<" + ", ".join(f"`{f.name}`: variant" for f in schema.fields) + ">"
+    parsed = df.select(*LINEAGE, strict_json_variant(F.col(value)).alias("_v")).select(
+        *LINEAGE, F.col("_v").isNotNull().alias("ok"), F.try_variant_get(F.col("_v"), "$", as_struct).alias("_s"))
+    leaves = parsed.select(*LINEAGE, "ok", *[p for i, f in enumerate(schema.fields)
+                                             for p in _leaf_parts(F.col("_s").getField(f.name), i)])
+    return leaves.select(*LINEAGE, "ok", *[
+        F.when(F.col("ok"), _coerce_leaf(F.col(f"_t{i}"), F.col(f"_s{i}"), f)).alias(f.name)
+        for i, f in enumerate(schema.fields)])
 
 
 # ------------------------------------------------------------------ shape check
@@ -145,13 +166,16 @@ NOT_JSON, SIZE_MISMATCH, FIELD_MISMATCH, SHAPE_OK = "NOT_JSON", "SIZE_MISMATCH",
 REPLAY_MARK = "consumer_mark"
 
 
-def classify_shape(value: Column, expected: list[str] = LISTING_FIELDS) -> Column:
-    """NOT_JSON, SIZE_MISMATCH, FIELD_MISMATCH or OK, comparing top-level key sets.
+def shape_keys(value: Column) -> Column:
+    """Distinct top-level keys of a strict JSON object other than the replay mark; null if not an object."""
+    return F.filter(strict_object_keys(value), lambda k: k != F.lit(REPLAY_MARK))
+
+
+def shape_of_keys(keys: Column, expected: list[str] = LISTING_FIELDS) -> Column:
+    """NOT_JSON, SIZE_MISMATCH, FIELD_MISMATCH or OK from the key set of ``shape_keys``.
 
-    The replay mark added to re-sent dead letters is ignored; value types are not
-    checked; a repeated key counts once.
+    Value types are not checked; a repeated key counts once; names are case-sensitive.
     """
-    keys = F.filter(strict_object_keys(value), lambda k: k != F.lit(REPLAY_MARK))
     want = F.array(*[F.lit(k) for k in sorted(expected)])
     return (F.when(keys.isNull(), F.lit(NOT_JSON))
              .when(F.size(keys) != len(expected), F.lit(SIZE_MISMATCH))
@@ -159,6 +183,13 @@ def classify_shape(value: Column, expected: list[str] = LISTING_FIELDS) -> Colum
              .otherwise(F.lit(SHAPE_OK)))
 
 
+def classify_shapes(df: DataFrame, value: str = "value", expected: list[str] = LISTING_FIELDS,
+                    keep=LINEAGE) -> DataFrame:
+    """Each message with its shape label; the key set is computed once per message."""
+    keyed = df.select(*keep, shape_keys(F.col(value)).alias("_keys"))
+    return keyed.select(*keep, shape_of_keys(F.col("_keys"), expected).alias("shape"))
+
+
 # ------------------------------------------------------------------ delimited
 
 def decode_delimited(df: DataFrame, fields: list[str], separator: str = "&",

@@ -47,7 +47,7 @@ def flag_all_null_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_listing_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape label of every non-null listing message."""
     msgs = listing_messages(spark, tables_dir).where(F.col("value").isNotNull())
-    return msgs.select(*LINEAGE, dec.classify_shape(F.col("value")).alias("shape"))
+    return dec.classify_shapes(msgs)
 
 
 def listing_json_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
