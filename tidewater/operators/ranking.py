@@ -9,7 +9,10 @@ uses a window partitioned by the business key over raw rows:
 * ``row_number_per_group`` numbers rows inside groups after a range
   partitioning on (group, order).  A hot group is spread over several range
   partitions; each partition numbers its rows locally and a small table of
-  per-partition counts gives the offsets.
+  per-partition counts gives the offsets.  The range-sorted rows and their
+  local numbers are checkpointed to the shared checkpoint folder once, so every
+  later use (and any task retried after an executor loss) sees the same
+  partition boundaries.
 * ``previous_in_group`` finds each row's predecessor through an equi-join on
   (group, row number - 1), a key that is unique per row and so never skewed.
 """
@@ -19,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import null_safe_keys
+from tidewater.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -51,9 +54,11 @@ def row_number_per_group(df: DataFrame, group: list[str], order: list[Column],
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(g).asc_nulls_first() for g in group] + order
+    checkpoint_root(spark)
     ranged = (df.repartitionByRange(n, *sort_keys)
                 .sortWithinPartitions(*sort_keys)
                 .withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True)
                 .withColumn("_pid", F.shiftright(F.col("_mid"), _ROW_BITS))
                 .withColumn("_idx", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
     counts = ranged.groupBy(*group, "_pid").agg(F.min("_idx").alias("_first"),
