@@ -26,8 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tables():
-    """The smallest scale of the saved tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    """The saved tables at the smallest scale, or at ``TIDEWATER_TEST_SCALE`` (sf0.01, odd, ...)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TIDEWATER_TEST_SCALE", "sf0.001"))
 
 
 @pytest.fixture(scope="session")
