@@ -14,7 +14,8 @@ from tidewater.sinks.files import read_batch_folders, write_batch_folder
 from tidewater.sources.topic import Topic
 from tidewater.spec import LINEAGE
 from tidewater.streaming import stateful as st
-from tidewater.streaming.control import run_to_end, start, validate_output_mode
+from tidewater.streaming.control import (late_rows_against_current_watermark, run_to_end, start,
+                                         validate_output_mode)
 
 
 def _run(df: DataFrame, handler, root: str, mode: str, max_batches_once: bool = True):
@@ -99,8 +100,9 @@ def window_counts_job(spark: SparkSession, topic: Topic, root: str, size: str, s
     counts = st.windowed_counts(rows, size, slide, keys, watermark=watermark)
     if watermark:
         out = f"{root}/windows"
-        q = start(counts.writeStream.outputMode("append").format("parquet").option("path", out)
-                  .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True))
+        with late_rows_against_current_watermark(spark):
+            q = start(counts.writeStream.outputMode("append").format("parquet").option("path", out)
+                      .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True))
         run_to_end([q])
         return spark.read.parquet(out)
     out = f"{root}/snapshot"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -56,3 +58,22 @@ def run_to_end(queries: list[StreamingQuery], once: bool = True, timeout: float
         exc = q.exception()
         if exc is not None:
             raise RuntimeError(f"query {q.name or q.id} failed: {exc}")
+
+
+@contextlib.contextmanager
+def late_rows_against_current_watermark(spark):
+    """Start queries inside this block to drop late rows by the watermark in force
+    when each micro-batch starts.
+
+    By default Spark judges late rows by the previous batch's watermark, which
+    lets several stateful operators be chained.  A query with a single stateful
+    operator can use the current one; the setting is captured when the query
+    starts, so the session is restored right after.
+    """
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
