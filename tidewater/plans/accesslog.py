@@ -33,3 +33,31 @@ def hits_per_path_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.groupBy(al.route(F.col("path")).alias("route"),
                           F.date_trunc("hour", F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("hits"))
+
+
+# Reference SQL (DuckDB dialect) for the same results, over a view named access_log.
+ACCESS_LOG_PARSE_SQL = """
+WITH f AS (SELECT string_split(line, '|||') AS f FROM access_log)
+SELECT split_part(f[1], ',', 1) AS host,
+       try_strptime(split_part(f[3], ' ', 1), '%d/%b/%Y:%H:%M:%S') AS ts,
+       string_split(f[4], ' ')[2] AS path,
+       f[5] AS status
+FROM f
+"""
+
+ACCESS_LOG_TIME_PARTS_SQL = """
+WITH p AS (""" + ACCESS_LOG_PARSE_SQL + """)
+SELECT strftime(ts, '%Y/%m/%d/%H/%M') AS padded,
+       CAST(year(ts) AS VARCHAR) || '/' || CAST(month(ts) AS VARCHAR) || '/' || CAST(day(ts) AS VARCHAR)
+         || '/' || CAST(hour(ts) AS VARCHAR) || '/' || CAST(minute(ts) AS VARCHAR) AS unpadded,
+       CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day,
+       CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute
+FROM p
+"""
+
+ACCESS_LOG_HITS_SQL = """
+WITH p AS (""" + ACCESS_LOG_PARSE_SQL + """)
+SELECT split_part(path, '?', 1) AS route, date_trunc('hour', ts) AS hour, count(*) AS hits
+FROM p WHERE ts IS NOT NULL AND path IS NOT NULL
+GROUP BY 1, 2
+"""

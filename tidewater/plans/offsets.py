@@ -44,3 +44,29 @@ def topic_lag(messages: DataFrame, ledger: DataFrame, topic: str) -> DataFrame:
 
 def topic_lag_per_partition(spark: SparkSession, tables_dir: str, topic: str = LISTING_TOPIC) -> DataFrame:
     return topic_lag(table(spark, tables_dir, "listing_feed"), table(spark, tables_dir, "offset_ledger"), topic)
+
+
+# Reference SQL (DuckDB dialect) over views named listing_feed and offset_ledger.
+RESUME_POSITIONS_SQL = """
+WITH s AS (SELECT "partition", arg_max("offset", (saved_at, "offset")) AS stored FROM offset_ledger
+           WHERE job_name = 'listing_price_jp' AND version = '1' AND topic = 'crawl.price.listing'
+           GROUP BY 1),
+     p AS (SELECT DISTINCT "partition" FROM listing_feed WHERE topic = 'crawl.price.listing')
+SELECT 'crawl.price.listing' AS topic, p."partition",
+       CASE WHEN s.stored IS NULL THEN -2 ELSE s.stored + 1 END AS start_offset
+FROM p LEFT JOIN s ON p."partition" = s."partition"
+"""
+
+TOPIC_LAG_SQL = """
+WITH j AS (SELECT DISTINCT job_name, version FROM offset_ledger WHERE topic = 'crawl.price.listing'),
+     p AS (SELECT DISTINCT "partition" FROM listing_feed WHERE topic = 'crawl.price.listing'),
+     s AS (SELECT job_name, version, "partition", arg_max("offset", (saved_at, "offset")) AS stored
+           FROM offset_ledger WHERE topic = 'crawl.price.listing' GROUP BY 1, 2, 3),
+     g AS (SELECT j.job_name, j.version, p."partition", s.stored
+           FROM j CROSS JOIN p LEFT JOIN s ON s.job_name = j.job_name AND s.version = j.version
+                                          AND s."partition" = p."partition")
+SELECT g.job_name, g.version, g."partition", g.stored,
+       (SELECT count(*) FROM listing_feed l WHERE l.topic = 'crawl.price.listing' AND l."partition" = g."partition"
+          AND (g.stored IS NULL OR l."offset" > g.stored)) AS lag
+FROM g
+"""

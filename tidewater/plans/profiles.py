@@ -33,3 +33,18 @@ def latest_profiles(rows: DataFrame) -> DataFrame:
     keyed = rows.where(F.col("id").isNotNull() & (F.col("id") != ""))
     return last_per_group(keyed, ["id"], [F.col("timestamp"), F.col("partition"), F.col("offset")],
                           ["name", "sex", "height", "partition", "offset"])
+
+
+# Reference SQL (DuckDB dialect) over a view named profile_feed.
+PROFILE_DECODE_SQL = """
+WITH s AS (SELECT topic, "partition", "offset", string_split(value, '&') AS p FROM profile_feed)
+SELECT topic, "partition", "offset", p[1] AS id, p[2] AS name, p[3] AS sex, p[4] AS height FROM s
+"""
+
+PROFILE_ENCODE_SQL = """
+WITH d AS (""" + PROFILE_DECODE_SQL + """)
+SELECT topic, "partition", "offset",
+       concat_ws('&', coalesce(id, ''), coalesce(name, ''), coalesce(sex, ''), coalesce(height, '')) AS amp_value,
+       concat_ws(',', coalesce(id, ''), coalesce(name, ''), coalesce(sex, ''), coalesce(height, '')) AS comma_value
+FROM d
+"""

@@ -11,3 +11,7 @@ def source_parquet_side(spark: SparkSession, tables_dir: str, alias: str = "t_ca
     """The category catalog registered as ``t_category`` and read back through the alias."""
     read_parquet_side(spark, f"{tables_dir.rstrip('/')}/category_catalog.parquet", alias)
     return spark.table(alias)
+
+
+# Reference SQL (DuckDB dialect) over a view named category_catalog.
+CATEGORY_SIDE_SQL = "SELECT * FROM category_catalog"
