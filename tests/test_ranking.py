@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import (first_per_group, last_per_group, previous_in_group,
-                                         row_number_per_group)
+                                         row_number_per_group, running_per_group)
 
 
 def _rows(n=3000, seed=7):
@@ -66,3 +66,22 @@ def test_row_number_plan_has_no_window_over_raw_rows(spark):
     df = _df(spark, _rows(100))
     plan = row_number_per_group(df, ["g"], [F.col("o")])._jdf.queryExecution().executedPlan().toString()
     assert "row_number()" not in plan
+
+
+def test_running_sum_and_max(spark):
+    rows = _rows(1500)
+    df = _df(spark, rows)
+    got = running_per_group(df, ["g"], [F.col("o")], {"s": ("sum", F.col("v")),
+                                                      "m": ("max", F.when(F.col("t") > 25, F.col("o")))},
+                            partitions=4)
+    got = {r["o"]: (r["s"], r["m"]) for r in got.collect()}
+    acc = {}
+    want = {}
+    for g, t, _, o, v in sorted(rows, key=lambda r: r[3]):
+        s, m = acc.get(g, (0.0, None))
+        s += v
+        if t is not None and t > 25:
+            m = o if m is None else max(m, o)
+        acc[g] = (s, m)
+        want[o] = (s, m)
+    assert got == want

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as tx
@@ -10,7 +10,7 @@ from tidewater.functions import timefmt as tf
 from tidewater.functions.prices import clean_price
 from tidewater.operators import decode as dec
 from tidewater.operators.encode import encode_json
-from tidewater.operators.ranking import row_number_per_group
+from tidewater.operators.ranking import previous_in_group, row_number_per_group, running_per_group
 from tidewater.plans.tables import good_listings, listing_messages
 from tidewater.spec import LINEAGE, LISTING_FIELDS, LISTING_SCHEMA
 
@@ -114,16 +114,19 @@ def run_rank_consecutive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-based place of each listing in its run of equal product codes.
 
     Runs are taken per topic partition in offset order, the unit in which a topic
-    keeps order; bad messages are skipped and do not break runs.
+    keeps order; bad messages are skipped and do not break runs.  Nothing is
+    gathered per topic partition: rows are numbered by range, each row meets its
+    predecessor through a join on (partition, number - 1), and the number of the
+    run's first row is a running maximum computed by range as well.
     """
-    rows = good_listings(spark, tables_dir).select(*LINEAGE, "jan_code")
-    code = F.coalesce(F.col("jan_code"), F.lit(""))
-    order = Window.partitionBy("topic", "partition").orderBy("offset")
-    starts = rows.withColumn("_code", code).withColumn(
-        "_start", F.when(F.lag("_code").over(order).eqNullSafe(F.col("_code")), 0).otherwise(1))
-    runs = starts.withColumn("_run", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    in_run = Window.partitionBy("topic", "partition", "_run").orderBy("offset")
-    return runs.select(*LINEAGE, "jan_code", (F.row_number().over(in_run) - 1).cast("int").alias("run_rank"))
+    part = ["topic", "partition"]
+    rows = good_listings(spark, tables_dir).select(*LINEAGE, "jan_code").withColumn(
+        "_code", F.coalesce(F.col("jan_code"), F.lit("")))
+    numbered = row_number_per_group(rows, part, [F.col("offset").asc()], name="_n")
+    with_prev = previous_in_group(numbered, part, "_n", ["_code"])
+    starts = with_prev.withColumn("_start", F.when(~F.col("prev__code").eqNullSafe(F.col("_code")), F.col("_n")))
+    runs = running_per_group(starts, part, [F.col("offset").asc()], {"_run_start": ("max", F.col("_start"))})
+    return runs.select(*LINEAGE, "jan_code", (F.col("_n") - F.col("_run_start")).cast("int").alias("run_rank"))
 
 
 def emoji_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
