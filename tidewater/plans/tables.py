@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.decode import decode_json, with_parsed
+from tidewater.session import pin_utc
 from tidewater.spec import LINEAGE, LISTING_SCHEMA
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One saved table; the session is pinned to UTC first, as all job times are UTC."""
+    pin_utc(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

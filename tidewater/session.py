@@ -37,6 +37,12 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
     return builder.getOrCreate()
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Make the session read and format times in UTC, the time zone of all job data."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

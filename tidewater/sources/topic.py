@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import checked_broadcast
 from tidewater.operators.offsets import EARLIEST, starting_offsets_json
+from tidewater.session import pin_utc
 
 TOPIC_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -38,6 +39,7 @@ def _is_single_file(location: str) -> bool:
 
 
 def _file_reader(spark: SparkSession, topic: Topic, stream: bool, max_files_per_trigger: int | None):
+    pin_utc(spark)
     reader = spark.readStream if stream else spark.read
     if _is_single_file(topic.location):
         folder, name = os.path.split(topic.location)
