@@ -172,3 +172,51 @@ def test_resume_positions_and_lag(spark, tables):
         stored = r["stored"]
         want = sum(1 for m in msgs if m["partition"] == r["partition"] and (stored is None or m["offset"] > stored))
         assert r["lag"] == want
+
+
+def _order_ok(value):
+    """Plain-Python reading of a good order message (strict JSON only)."""
+    try:
+        obj = json.loads(value)
+    except (TypeError, ValueError):
+        return None
+    if not isinstance(obj, dict):
+        return False
+    order = obj.get("order1")
+    if order is None:
+        return True
+    if not isinstance(order, dict):
+        return False
+    for k in ("uid", "time"):
+        if order.get(k) is not None and not isinstance(order[k], str):
+            return False
+    items = order.get("itemsinfo")
+    if items is None:
+        return True
+    if not isinstance(items, list):
+        return False
+    for it in items:
+        if it is None:
+            continue
+        if not isinstance(it, dict):
+            return False
+        for k in ("shopid", "itemid"):
+            if it.get(k) is not None and not isinstance(it[k], str):
+                return False
+        for k in ("cnt", "price", "cut"):
+            v = it.get(k)
+            if v is not None and (not isinstance(v, int) or isinstance(v, bool) or not -2**31 <= v < 2**31):
+                return False
+    return True
+
+
+def test_order_decode_matches_plain_python(spark, tables):
+    good = {(r["partition"], r["offset"]) for r in orders.order_rows(spark, tables).collect()}
+    checked = 0
+    for m in _table(tables, "order_feed"):
+        ok = _order_ok(m["value"])
+        if ok is None:
+            continue
+        checked += 1
+        assert ((m["partition"], m["offset"]) in good) is ok, m["value"]
+    assert checked > 0

@@ -196,3 +196,26 @@ def test_ledger_written_after_data(spark, tables, feed):
               for r in stores.latest_ledger(spark, ledger, "listing_price_jp", "1").collect()}
     want = {(r["topic"], r["partition"]): r["m"] for r in feed.groupBy("topic", "partition").agg(F.max("offset").alias("m")).collect()}
     assert latest == want
+
+
+def test_windows_and_newest_per_key_equal_batch(spark, tables, feed):
+    topic = file_topic(spark, feed, slices=3)
+    good = listings.decode_listings_with_lineage(spark, tables).join(feed.select(*LINEAGE, "timestamp"), LINEAGE)
+    timed = good.where("fetch_time IS NOT NULL").withColumn("et", F.timestamp_millis("fetch_time"))
+    tumble = stateful.window_counts_job(spark, topic, new_work_dir(spark, "tw"), "10 seconds", max_per_trigger=1)
+    want = timed.groupBy(F.window("et", "10 seconds").alias("w"), "jan_code").count().select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "jan_code",
+        F.col("count").alias("listings"))
+    assert tumble.exceptAll(want).count() == 0 and want.exceptAll(tumble).count() == 0
+    slide = stateful.window_counts_job(spark, topic, new_work_dir(spark, "sw"), "10 seconds", "5 seconds",
+                                       max_per_trigger=1)
+    assert slide.count() == 2 * tumble.count() or slide.groupBy().sum("listings").first()[0] == \
+        2 * timed.count()
+    latest = stateful.latest_per_product_job(spark, topic, new_work_dir(spark, "lk"), max_per_trigger=1)
+    best = {}
+    for r in good.where("jan_code IS NOT NULL").collect():
+        k = (r["fetch_time"] is not None, r["fetch_time"] or 0, r["timestamp"], r["partition"], r["offset"])
+        if r["jan_code"] not in best or k > best[r["jan_code"]][0]:
+            best[r["jan_code"]] = (k, r)
+    got = {r["jan_code"]: (r["partition"], r["offset"]) for r in latest.collect()}
+    assert got == {j: (r["partition"], r["offset"]) for j, (_, r) in best.items()}
