@@ -50,6 +50,26 @@ def classify_listing_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dec.classify_shapes(msgs)
 
 
+def shape_check_job(spark: SparkSession, tables_dir: str, job_name: str = "listing_price_jp",
+                    update_time: str = "20260302180000") -> DataFrame:
+    """Label every listing message by shape and send the non-OK ones, with their
+    label as error type, to the listing topic's dead-letter topic.  Returns the labels."""
+    from tidewater.operators.deadletter import envelope, error_topic
+    from tidewater.session import new_work_dir
+    from tidewater.sinks.files import write_topic_batch
+    from tidewater.sources.topic import Topic
+
+    msgs = listing_messages(spark, tables_dir).where(F.col("value").isNotNull())
+    labelled = dec.classify_shapes(msgs, keep=[*LINEAGE, "value"]).checkpoint()
+    bad = labelled.where(F.col("shape") != dec.SHAPE_OK).select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        envelope(job_name, update_time, F.col("shape"), F.col("value")).alias("value"))
+    name = error_topic("crawl.price.listing")
+    write_topic_batch(bad, Topic(name, f"{new_work_dir(spark, 'shape-check')}/topics/{name}"), 0,
+                      headers=("source_partition", "source_offset"))
+    return labelled.select(*LINEAGE, "shape")
+
+
 def listing_json_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message read into a string map without a schema (null unless a strict object)."""
     msgs = listing_messages(spark, tables_dir)

@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.sources.topic import Topic
 from tidewater.streaming.control import start, validate_output_mode
 
-OFFSETS_PER_BATCH = 10 ** 12
+# A file topic's offsets: batch id in the high bits, then the writing task and the
+# row's place in that task, so offsets are unique and rise with the batch id.
+TASK_BITS, ROW_BITS = 16, 24
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, fmt: str = "parquet",
@@ -37,11 +39,19 @@ def topic_messages(df: DataFrame, topic: Topic, batch_id: int, value: str = "val
     return df.select(
         F.lit(topic.name).alias("topic"),
         F.pmod(F.xxhash64(spread), F.lit(topic.partitions)).cast("int").alias("partition"),
-        (F.lit(batch_id).cast("bigint") * OFFSETS_PER_BATCH + F.monotonically_increasing_id()).alias("offset"),
+        _offset(batch_id).alias("offset"),
         F.current_timestamp().alias("timestamp"), key_col.alias("key"),
         F.col(value).cast("string").alias("value"), *[F.col(h) for h in headers])
 
 
+def _offset(batch_id: int):
+    mid = F.monotonically_increasing_id()
+    task = F.shiftright(mid, 33).bitwiseAND((1 << TASK_BITS) - 1)
+    row = mid.bitwiseAND((1 << ROW_BITS) - 1)
+    return (F.shiftleft(F.lit(batch_id).cast("bigint"), TASK_BITS + ROW_BITS)
+            + F.shiftleft(task, ROW_BITS) + row)
+
+
 def write_topic_batch(df: DataFrame, topic: Topic, batch_id: int, value: str = "value",
                       key: str | None = None, headers: tuple[str, ...] = ()) -> None:
     """Publish one batch; on a file topic a retried batch overwrites its own slice."""
