@@ -81,3 +81,27 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)
     return joined.groupBy("category_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "category_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+# Lateness buckets: crawl-to-delivery delay in seconds, lower bound inclusive.
+LATENESS_BUCKETS = [("early", None, 0), ("under_2m", 0, 120), ("2m_to_1h", 120, 3600),
+                    ("1h_to_1d", 3600, 86400), ("1d_or_more", 86400, None)]
+
+
+def listing_lateness_per_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late crawls reach the topic, per platform: listings per delay bucket
+    (message time minus crawl time) and their share of the platform's listings.
+    Used to choose the watermark delay of event-time jobs."""
+    rows = good_listings(spark, tables_dir).where(F.col("fetch_time").isNotNull())
+    delay = (F.unix_millis(F.col("timestamp")) - F.col("fetch_time")) / 1000.0
+    bucket = None
+    for name, low, high in LATENESS_BUCKETS:
+        cond = (delay < high) if low is None else (delay >= low) if high is None else \
+            ((delay >= low) & (delay < high))
+        bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
+    counts = rows.groupBy("platform", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("listings"), F.max(delay).alias("max_delay_s"))
+    totals = rows.groupBy("platform").agg(F.count(F.lit(1)).alias("_total"))
+    joined = counts.join(checked_broadcast(totals), counts["platform"].eqNullSafe(totals["platform"]))
+    return joined.select(counts["platform"], "bucket", "listings", "max_delay_s",
+                         (F.col("listings") / F.col("_total")).alias("share"))
