@@ -46,7 +46,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, tables, feed):
     root = new_work_dir(spark, "restart")
     out = f"{root}/listings"
     spec = streams.listing_spec([SinkSpec("files", "file", {"path": out})], "1", frequency=1,
-                                sql="SELECT `topic`, `partition`, `offset`, seed_unique FROM stream")
+                                sql="SELECT `topic`, `partition`, `offset`, seed_unique FROM input_stream")
     run = start_job(spark, spec, topic, root, max_per_trigger=1)
     main = run.queries[0]
     while main.lastProgress is None:
@@ -54,14 +54,14 @@ def test_restart_resumes_without_loss_or_repeats(spark, tables, feed):
     run.stop()
     partial = spark.read.parquet(out).count()
     again = streams.listing_spec([SinkSpec("files", "file", {"path": out})], "1", frequency=0,
-                                 sql="SELECT `topic`, `partition`, `offset`, seed_unique FROM stream")
+                                 sql="SELECT `topic`, `partition`, `offset`, seed_unique FROM input_stream")
     start_job(spark, again, topic, root, max_per_trigger=1).wait()
     final = spark.read.parquet(out)
     batch = listings.decode_listings_with_lineage(spark, tables)
     assert 0 < partial <= final.count() == batch.count()
     assert final.select(*LINEAGE).distinct().count() == final.count()
     new_version = streams.listing_spec([SinkSpec("files", "file", {"path": f"{root}/v2"})], "2",
-                                       sql="SELECT `topic`, `partition`, `offset` FROM stream")
+                                       sql="SELECT `topic`, `partition`, `offset` FROM input_stream")
     start_job(spark, new_version, topic, root).wait()
     assert spark.read.parquet(f"{root}/v2").count() == batch.count()
 
@@ -219,3 +219,32 @@ def test_windows_and_newest_per_key_equal_batch(spark, tables, feed):
             best[r["jan_code"]] = (k, r)
     got = {r["jan_code"]: (r["partition"], r["offset"]) for r in latest.collect()}
     assert got == {j: (r["partition"], r["offset"]) for j, (_, r) in best.items()}
+
+
+def test_whole_job_with_sql_side_tables_and_functions(spark, tables, feed):
+    from tidewater.spec import FunctionSpec, InputSpec, JobSpec, LISTING_SCHEMA_NOTATION
+    from tidewater.udfs import SQL_FUNCTIONS, TEXT_STATS_SCHEMA
+    topic = file_topic(spark, feed, slices=2)
+    root = new_work_dir(spark, "job")
+    out = f"{root}/out"
+    models = spark.read.parquet(f"{tables}/model_catalog.parquet")
+    spec = JobSpec(
+        job_name="listing_sql", version="1", update_time="20260302180000",
+        input=InputSpec("crawl.price.listing", "json", LISTING_SCHEMA_NOTATION),
+        sql="SELECT s.`partition`, s.`offset`, m.model_id, clean_price(s.tax_price) AS price, "
+            "text_stats(s.title) AS text_stats FROM input_stream s LEFT JOIN t_model m ON s.jan_code = m.jan_code",
+        side_tables={"t_model": models},
+        functions=(FunctionSpec("clean_price", SQL_FUNCTIONS["clean_price"]),
+                   FunctionSpec("text_stats", SQL_FUNCTIONS["text_stats"], nest="flatten",
+                                result_schema=TEXT_STATS_SCHEMA)),
+        sinks=(SinkSpec("files", "file", {"path": out}),))
+    dead = Topic("crawl.price.listing_error_data", f"{root}/topics/errors")
+    start_job(spark, spec, topic, root, max_per_trigger=1, dead_letter_topic=dead).wait()
+    got = spark.read.parquet(out)
+    assert got.columns == ["partition", "offset", "model_id", "price", "chars", "words"]
+    good = listings.decode_listings_with_lineage(spark, tables)
+    want = good.join(models.select("jan_code", "model_id"), "jan_code", "left")
+    assert got.count() == want.count()
+    bad = spark.read.parquet(f"{root}/topics/errors/*/*.parquet")
+    assert bad.count() + good.count() == feed.count()
+    assert bad.where(~F.col("value").startswith("listing_sql&20260302180000&INPUT_SCHEMA_MISMATCH&")).count() == 0

@@ -56,7 +56,7 @@ def ingest_files_job(spark: SparkSession, topic: Topic, root: str, version: str
     to ``<root>/listings``.  Returns the output folder."""
     out = f"{root}/listings"
     spec = listing_spec([SinkSpec("files", "file", {"path": out})], version, frequency,
-                        sql="SELECT " + ", ".join(f"`{c}`" for c in LINEAGE + LISTING_FIELDS) + " FROM stream")
+                        sql="SELECT " + ", ".join(f"`{c}`" for c in LINEAGE + LISTING_FIELDS) + " FROM input_stream")
     run = start_job(spark, spec, topic, root, max_per_trigger=max_per_trigger,
                     dead_letter_topic=error_topic(root, topic.name))
     run.wait()
@@ -121,7 +121,7 @@ def order_ingest_job(spark: SparkSession, topic: Topic, root: str) -> str:
     spec = JobSpec(job_name=ORDER_JOB, version="1", update_time=ORDER_UPDATE_TIME,
                    input=InputSpec(ORDER_TOPIC, "json", ORDER_SCHEMA_NOTATION),
                    sql="SELECT topic, partition, offset, order1.uid AS uid, order1.time AS time, "
-                       "order1.itemsinfo AS items FROM stream",
+                       "order1.itemsinfo AS items FROM input_stream",
                    sinks=(SinkSpec("files", "file", {"path": out}),))
     start_job(spark, spec, topic, root, dead_letter_topic=error_topic(root, topic.name)).wait()
     return out
