@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.prices import clean_price
 from tidewater.plans.tables import good_listings, table
-from tidewater.spec import LINEAGE
 from tidewater.udfs import (TEXT_STATS_SCHEMA, expand_json_result, register_sql_functions,
                             spread_aggregates)
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.decode import BAD, with_parsed
-from tidewater.plans.tables import table
 from tidewater.session import new_work_dir
 from tidewater.sinks.files import read_batch_folders
 from tidewater.sources.topic import Topic, read_topic_stream
