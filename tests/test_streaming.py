@@ -248,3 +248,12 @@ def test_whole_job_with_sql_side_tables_and_functions(spark, tables, feed):
     bad = spark.read.parquet(f"{root}/topics/errors/*/*.parquet")
     assert bad.count() + good.count() == feed.count()
     assert bad.where(~F.col("value").startswith("listing_sql&20260302180000&INPUT_SCHEMA_MISMATCH&")).count() == 0
+
+
+def test_keyed_dedup_keeps_every_id_once(spark, tables, feed):
+    from tidewater.plans.pricing_stream import dedup_listings_keyed_job
+    topic = file_topic(spark, feed, slices=4)
+    out = dedup_listings_keyed_job(spark, topic, new_work_dir(spark, "kd"), max_per_trigger=1)
+    good = listings.decode_listings_with_lineage(spark, tables).where(
+        "seed_unique IS NOT NULL AND fetch_time IS NOT NULL")
+    assert out.count() == out.select("seed_unique").distinct().count() == good.select("seed_unique").distinct().count()
