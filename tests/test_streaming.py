@@ -257,3 +257,17 @@ def test_keyed_dedup_keeps_every_id_once(spark, tables, feed):
     good = listings.decode_listings_with_lineage(spark, tables).where(
         "seed_unique IS NOT NULL AND fetch_time IS NOT NULL")
     assert out.count() == out.select("seed_unique").distinct().count() == good.select("seed_unique").distinct().count()
+
+
+def test_changelog_batch_retry_emits_the_same_changes(spark):
+    from tidewater.streaming.stateful import changelog_handler
+    folder = new_work_dir(spark, "retry") + "/log"
+    handler = changelog_handler(folder, "platform", "listings")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "platform string, listings bigint")
+    second = spark.createDataFrame([("a", 3)], "platform string, listings bigint")
+    handler(first, 0)
+    handler(second, 1)
+    once = sorted(map(tuple, spark.read.parquet(f"{folder}/batch=000000000001").collect()))
+    handler(second, 1)
+    again = sorted(map(tuple, spark.read.parquet(f"{folder}/batch=000000000001").collect()))
+    assert once == again == [(1, False, "a", 1), (1, True, "a", 3)]

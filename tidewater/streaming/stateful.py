@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.timefmt import epoch_millis_to_timestamp
 from tidewater.operators.ranking import last_per_group
@@ -70,22 +71,32 @@ def changelog_handler(folder: str, key: str, value: str):
     """``foreachBatch`` handler turning update-mode rows into a changelog.
 
     For each updated key the batch emits a retraction of the key's previous row
-    (its last add in an earlier batch) when the value changed, and an add of the
-    new row.  The previous rows come from the log itself, restricted to earlier
-    batch ids, so a retried batch emits exactly the same changes.
+    when the value changed, and an add of the new row.  Previous values come from
+    a snapshot of the last value per key that each batch writes under its own id
+    (``<folder>_snapshot``), so a batch reads one snapshot the size of the key set,
+    not the whole log, and a retried batch emits exactly the same changes.
     """
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.select(F.col(key), F.col(value))
+    snapshots = folder.rstrip("/") + "_snapshot"
+
+    def previous(spark, batch_id: int, key_type, dtype) -> DataFrame:
+        if batch_id == 0:
+            return spark.createDataFrame([], T.StructType([T.StructField(key, key_type),
+                                                           T.StructField("_prev", dtype)]))
         try:
-            log = read_batch_folders(spark, folder).where(F.col("batch_id") < batch_id)
-            prev = last_per_group(log.where("is_add"), [key], [F.col("batch_id")], [value]) \
-                .withColumnRenamed(value, "_prev")
-            joined = new.join(prev, new[key].eqNullSafe(prev[key]), "left").select(new[key], new[value], "_prev")
+            return spark.read.parquet(f"{snapshots}/batch={batch_id - 1:012d}").select(
+                key, F.col(value).alias("_prev"))
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            joined = new.withColumn("_prev", F.lit(None).cast(batch.schema[value].dataType))
+        log = read_batch_folders(spark, folder).where(F.col("batch_id") < batch_id)
+        return last_per_group(log.where("is_add"), [key], [F.col("batch_id")], [value]) \
+            .withColumnRenamed(value, "_prev")
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select(F.col(key), F.col(value)).persist()
+        prev = previous(spark, batch_id, batch.schema[key].dataType, batch.schema[value].dataType).persist()
+        joined = new.join(prev, new[key].eqNullSafe(prev[key]), "left").select(new[key], new[value], "_prev")
         changed = joined.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(value)))
         retract = changed.where(F.col("_prev").isNotNull()).select(
             F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(False).alias("is_add"), key,
@@ -93,4 +104,9 @@ def changelog_handler(folder: str, key: str, value: str):
         add = changed.select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(True).alias("is_add"),
                              key, value)
         write_batch_folder(retract.unionByName(add), folder, batch_id)
+        kept = prev.join(new, prev[key].eqNullSafe(new[key]), "left_anti").select(
+            key, F.col("_prev").alias(value))
+        write_batch_folder(kept.unionByName(new), snapshots, batch_id)
+        new.unpersist()
+        prev.unpersist()
     return handler
