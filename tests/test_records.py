@@ -220,3 +220,10 @@ def test_order_decode_matches_plain_python(spark, tables):
         checked += 1
         assert ((m["partition"], m["offset"]) in good) is ok, m["value"]
     assert checked > 0
+
+
+def test_starting_offsets_for_a_topic_reader(spark):
+    from tidewater.operators.offsets import starting_offsets_json
+    positions = spark.createDataFrame([("t", 0, 42), ("t", 1, -2)], "topic string, partition int, start_offset bigint")
+    text = starting_offsets_json(positions).first()["starting_offsets"]
+    assert json.loads(text) == {"t": {"0": 42, "1": -2}}
