@@ -8,7 +8,7 @@ before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import timefmt as tf
@@ -101,7 +101,6 @@ def listing_lateness_per_platform(spark: SparkSession, tables_dir: str) -> DataF
         bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
     counts = rows.groupBy("platform", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("listings"), F.max(delay).alias("max_delay_s"))
-    totals = rows.groupBy("platform").agg(F.count(F.lit(1)).alias("_total"))
-    joined = counts.join(checked_broadcast(totals), counts["platform"].eqNullSafe(totals["platform"]))
-    return joined.select(counts["platform"], "bucket", "listings", "max_delay_s",
-                         (F.col("listings") / F.col("_total")).alias("share"))
+    # The counts hold at most five rows per platform, so a window over them is small.
+    total = F.sum("listings").over(Window.partitionBy("platform"))
+    return counts.select("platform", "bucket", "listings", "max_delay_s", (F.col("listings") / total).alias("share"))
