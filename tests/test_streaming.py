@@ -271,3 +271,19 @@ def test_changelog_batch_retry_emits_the_same_changes(spark):
     handler(second, 1)
     again = sorted(map(tuple, spark.read.parquet(f"{folder}/batch=000000000001").collect()))
     assert once == again == [(1, False, "a", 1), (1, True, "a", 3)]
+
+
+def test_archive_day_folders_and_restart_archives_once(spark, tables):
+    from tidewater.plans.streams import archive_dead_letters, read_archive
+    letters = spark.read.parquet(f"{tables}/dead_letters.parquet")
+    topic = file_topic(spark, letters, name="dead_letters", slices=3)
+    root = new_work_dir(spark, "archive")
+    out = archive_dead_letters(spark, topic, root, max_per_trigger=1)
+    again = archive_dead_letters(spark, topic, root, max_per_trigger=1)
+    assert again == out
+    rows = read_archive(spark, out)
+    want = letters.where("value IS NOT NULL")
+    assert rows.count() == want.count() == rows.select(*LINEAGE).distinct().count()
+    folders = {os.path.basename(p) for p in glob.glob(os.path.join(local_path(out), "data_part_*"))}
+    days = {r["d"] for r in want.select(F.date_format("timestamp", "yyyyMMdd").alias("d")).distinct().collect()}
+    assert folders == {f"data_part_{d}" for d in days}

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.decode import BAD, with_parsed
+from tidewater.operators.decode import BAD, good_rows, with_parsed
 from tidewater.session import new_work_dir
-from tidewater.sinks.files import read_batch_folders
+from tidewater.sinks.files import read_batch_folders, write_batch_folder
 from tidewater.sources.topic import Topic, read_topic_stream
-from tidewater.operators.decode import good_rows
 from tidewater.spec import (LINEAGE, LISTING_FIELDS, LISTING_SCHEMA, LISTING_SCHEMA_NOTATION,
                             ORDER_SCHEMA_NOTATION, InputSpec, JobSpec, SinkSpec)
-from tidewater.streaming.control import checkpoint_location, run_to_end, trigger_for
+from tidewater.streaming.control import checkpoint_location, run_to_end, start, trigger_for
 from tidewater.streaming.job import start_job
 
 LISTING_TOPIC = "crawl.price.listing"
@@ -92,27 +91,42 @@ def dead_letter_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead-letter envelopes appended to day folders keyed by the message's own day."""
     root = new_work_dir(spark, "dead-letter-archive")
     out = archive_dead_letters(spark, Topic("dead_letters", f"{tables_dir.rstrip('/')}/dead_letters.parquet"), root)
-    return spark.read.parquet(out).select(*LINEAGE, "day", "value")
+    return read_archive(spark, out).select(*LINEAGE, "day", "value")
 
 
 def archive_dead_letters(spark: SparkSession, topic: Topic, root: str, max_per_trigger: int | None = None) -> str:
-    """Archive non-null envelopes under ``data_part=<yyyyMMdd>`` of the message timestamp.
+    """Archive non-null envelopes into ``data_part_<yyyyMMdd>`` folders by message day.
 
-    The file sink's log and the checkpoint make a restart continue where it
-    stopped, so every message is archived once.
+    Each micro-batch writes its rows of a day to ``data_part_<day>/batch=<id>``,
+    replacing that slice if the batch is retried, and the checkpoint makes a
+    restart continue after the last committed batch, so every message is archived
+    exactly once.  The days of one batch are few (bounded by the batch's time span).
     """
     stream = read_topic_stream(spark, topic, max_per_trigger=max_per_trigger)
     rows = stream.where(F.col("value").isNotNull()).select(
-        *LINEAGE, F.date_format("timestamp", "yyyyMMdd").alias("day"), "value",
-        F.date_format("timestamp", "yyyyMMdd").alias("data_part"))
+        *LINEAGE, F.date_format("timestamp", "yyyyMMdd").alias("day"), "value")
     out = f"{root}/archive"
-    q = (rows.writeStream.format("parquet").option("path", out).partitionBy("data_part")
-             .option("checkpointLocation", checkpoint_location(root, "dead_letter_archive", "1", "archive"))
-             .trigger(availableNow=True).start())
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            days = [r["day"] for r in batch.select("day").distinct().collect()]
+            for day in days:
+                write_batch_folder(batch.where(F.col("day") == day), f"{out}/data_part_{day}", batch_id)
+        finally:
+            batch.unpersist()
+
+    q = start(rows.writeStream.foreachBatch(per_batch)
+              .option("checkpointLocation", checkpoint_location(root, "dead_letter_archive", "1", "archive"))
+              .trigger(availableNow=True))
     run_to_end([q])
     return out
 
 
+def read_archive(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out.rstrip('/')}/data_part_*/batch=*")
+
+
 # ------------------------------------------------------------------ order ingest
 
 def order_ingest_job(spark: SparkSession, topic: Topic, root: str) -> str:
