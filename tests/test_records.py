@@ -227,3 +227,10 @@ def test_starting_offsets_for_a_topic_reader(spark):
     positions = spark.createDataFrame([("t", 0, 42), ("t", 1, -2)], "topic string, partition int, start_offset bigint")
     text = starting_offsets_json(positions).first()["starting_offsets"]
     assert json.loads(text) == {"t": {"0": 42, "1": -2}}
+
+
+def test_profile_text_job_equals_batch_decode(spark, tables):
+    from tidewater.plans.streams import profile_ingest_text
+    streamed = profile_ingest_text(spark, tables)
+    batch = profiles.profile_text_decode(spark, tables).where("id IS NOT NULL AND id <> ''")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

@@ -237,3 +237,23 @@ def _good_stream(spark: SparkSession, topic: Topic, max_per_trigger: int | None
 def good_listing_stream(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:
     """Decoded good listings of a topic as a stream, with lineage and message timestamp."""
     return _good_stream(spark, topic, max_per_trigger)
+
+
+# ------------------------------------------------------------------ text input
+
+PROFILE_TOPIC = "member.profile.text"
+
+
+def profile_ingest_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job over the ampersand-separated profile topic: decode the text by
+    position, keep members with an id through the SQL step, append to a folder."""
+    from tidewater.spec import PROFILE_FIELDS
+    root = new_work_dir(spark, "profile-ingest")
+    out = f"{root}/profiles"
+    spec = JobSpec(job_name="member_profile_sync", version="1", update_time="20260301000000",
+                   input=InputSpec(PROFILE_TOPIC, "text", text_fields=tuple(PROFILE_FIELDS), text_split="&"),
+                   sql="SELECT `topic`, `partition`, `offset`, id, name, sex, height FROM input_stream "
+                       "WHERE id IS NOT NULL AND id <> ''",
+                   sinks=(SinkSpec("files", "file", {"path": out}),))
+    start_job(spark, spec, Topic(PROFILE_TOPIC, f"{tables_dir.rstrip('/')}/profile_feed.parquet"), root).wait()
+    return spark.read.parquet(out)
