@@ -12,6 +12,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5
@@ -115,3 +118,25 @@ def lower_table() -> np.ndarray:
 def list_column(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """A list column from all values in order and the number of values per row."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(values))
+
+
+def add_text_columns(docs: DataFrame, fields: str, compute: Callable[[pa.Array], dict[str, pa.Array]],
+                     text_column: str = "text") -> DataFrame:
+    """Add columns that ``compute`` derives from slices of the text column.
+
+    ``fields`` is a DDL list of the new columns.  All other columns pass through; a column
+    that has the name of a new one is replaced.
+    """
+    new = StructType.fromDDL(fields)
+    taken = {f.name.lower() for f in new}
+    kept = [f for f in docs.schema if f.name.lower() not in taken]
+    source = "__text"
+    inputs = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{text_column}`").alias(source))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, source):
+            made = compute(part.column(source))
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:-1], *[made[f.name] for f in new]], names=[*part.schema.names[:-1], *[f.name for f in new]])
+
+    return inputs.mapInArrow(run, StructType([*kept, *new]))
