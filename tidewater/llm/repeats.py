@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.buffers import Stretches, list_column, text_bytes, text_slices
+from tidewater.llm.buffers import Stretches, list_column, mix, text_bytes, text_slices
 from tidewater.llm.components import save
 from tidewater.session import new_work_dir
 
@@ -36,6 +36,8 @@ PARTITION_BYTES = 32 << 20
 """Text whose anchors one task of the exchange takes."""
 
 _RECORD = np.dtype([("key", "<u8"), ("run", "<u4"), ("doc", "<i8"), ("begin", "<u4"), ("more", "<u1")])
+_KEY = np.uint64(0xFFFFFFFFFFFF0000)
+"""Bits of a hash that a record keeps as its key; with the run's 32 bits, 80 tell groups apart."""
 _PACKED = "part int, records binary, doc bigint, begins array<bigint>, ends array<bigint>, open array<boolean>"
 
 
@@ -66,22 +68,29 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np.ndar
     end = np.flatnonzero(last)
     owner = np.searchsorted(offsets, begin, side="right") - 1
     out = np.empty(len(begin), _RECORD)
-    out["key"], out["run"] = hashes[anchor[begin]], stretches.hashes(begin, end + WINDOW) >> np.uint64(32)
+    out["key"], out["run"] = hashes[anchor[begin]] & _KEY, stretches.hashes(begin, end + WINDOW) >> np.uint64(32)
     out["doc"], out["begin"], out["more"] = docs[owner], begin - offsets[owner], end - begin
     return out
 
 
 def _settle(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort records into groups; which open a group's lowest document, and which repeat a lower one.
+    """Order records by key and run; which open a group's lowest document, and which repeat a lower one.
 
-    Records that repeat one of their own document are dropped.
+    Returns places in ``records``.  Those that repeat one of their own document are dropped.
     """
-    records = records[np.lexsort((records["doc"], records["run"], records["key"]))]
-    same = np.zeros(len(records), bool)
-    same[1:] = (records["key"][1:] == records["key"][:-1]) & (records["run"][1:] == records["run"][:-1])
-    twice = same.copy()
-    twice[1:] &= records["doc"][1:] == records["doc"][:-1]
-    return records[~twice], ~same[~twice], same[~twice]
+    order = np.argsort(records["key"])
+    key = records["key"][order]
+    tied = np.zeros(len(key) + 1, bool)
+    tied[1:-1] = key[1:] == key[:-1]
+    some = np.flatnonzero(tied[1:] | tied[:-1])
+    part = records[order[some]]
+    order[some] = order[some][np.lexsort((part["doc"], part["run"], part["key"]))]
+    part = records[order[some]]
+    same, twice = np.zeros(len(key), bool), np.zeros(len(key), bool)
+    equal = (part["key"][1:] == part["key"][:-1]) & (part["run"][1:] == part["run"][:-1])
+    same[some[1:]] = equal
+    twice[some[1:]] = equal & (part["doc"][1:] == part["doc"][:-1])
+    return order[~twice], ~same[~twice], same[~twice]
 
 
 def _found(records: np.ndarray, undecided: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -102,14 +111,13 @@ def _planes(records: np.ndarray) -> bytes:
 
 def _deal(records: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """Settle what one task can, and pack the rest by the partition that its key goes to."""
-    records, lowest, repeated = _settle(records)
+    order, lowest, repeated = _settle(records)
     if repeated.any():
-        yield from _found(records[repeated], np.zeros(int(repeated.sum()), bool))
-    records = records[lowest]
-    part = (records["key"] % np.uint64(parts)).astype(np.int32)
-    order = np.lexsort((records["begin"], records["doc"], part))
-    records, part = records[order], part[order]
-    numbers, first = np.unique(part, return_index=True)
+        yield from _found(records[order[repeated]], np.zeros(int(repeated.sum()), bool))
+    order = order[lowest].astype(np.uint64)
+    place = np.sort((records["key"][order] >> np.uint64(16)) % np.uint64(parts) << np.uint64(32) | order)
+    numbers, first = np.unique((place >> np.uint64(32)).astype(np.int32), return_index=True)
+    records = records[place & np.uint64(0xFFFFFFFF)]
     packed = [_planes(x) for x in np.split(records, first[1:])] if len(records) else []
     empty = pa.nulls(len(packed))
     yield pa.record_batch({"part": pa.array(numbers), "records": pa.array(packed, pa.binary()), "doc": empty.cast(pa.int64()),
@@ -140,7 +148,9 @@ def _meet(last_digit: bool):
             yield batch.filter(packed.is_null())
         if not held:
             return
-        records, lowest, repeated = _settle(np.concatenate(held))
+        records = np.concatenate(held)
+        order, lowest, repeated = _settle(records)
+        records = records[order]
         if last_digit:
             yield from _found(records[repeated], np.zeros(int(repeated.sum()), bool))
             return
@@ -172,7 +182,8 @@ def _open_windows(part: pa.RecordBatch) -> np.ndarray:
     owner = np.repeat(owner, width)
     hashes = Stretches(data).hashes(offsets[owner] + at, offsets[owner] + at + WINDOW)
     out = np.zeros(len(at), _RECORD)
-    out["key"], out["doc"], out["begin"] = hashes, part.column("doc").to_numpy()[owner], at
+    out["key"], out["run"] = hashes & _KEY, mix(hashes) >> np.uint64(32)
+    out["doc"], out["begin"] = part.column("doc").to_numpy()[owner], at
     return out
 
 
