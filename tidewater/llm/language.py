@@ -32,7 +32,7 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
     return np.array([c.isalpha() for c in chars]), np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in chars], np.uint16)
 
 
-def _words(texts: pa.Array) -> tuple[Stretches, np.ndarray, np.ndarray, np.ndarray]:
+def letter_words(texts: pa.Array) -> tuple[Stretches, np.ndarray, np.ndarray, np.ndarray]:
     """Letter runs of all texts as stretches of lower-case code points."""
     letter, lower = _characters()
     data, offsets = text_bytes(texts)
@@ -67,7 +67,7 @@ class LanguageModel:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Summed log frequencies, one row a text and one column a language, and the number of words."""
-        stretches, starts, ends, counts = _words(texts)
+        stretches, starts, ends, counts = letter_words(texts)
         hashes, first, word = np.unique(stretches.hashes(starts, ends), return_index=True, return_inverse=True)
         known, scores = self._known(0, hashes)
         scores = np.where(known[:, None], scores, 0).astype(np.float64)
@@ -89,7 +89,7 @@ class LanguageModel:
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and n-grams per language in each slice."""
     for part in text_slices(batches):
-        stretches, starts, ends, counts = _words(part.column("text"))
+        stretches, starts, ends, counts = letter_words(part.column("text"))
         codes = part.column("lang").dictionary_encode()
         language = np.repeat(codes.indices.to_numpy(zero_copy_only=False), counts)
         for level in (0, *GRAMS):
