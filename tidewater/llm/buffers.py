@@ -121,8 +121,8 @@ def list_column(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 
 def add_text_columns(docs: DataFrame, fields: str, compute: Callable[[pa.Array], dict[str, pa.Array]],
-                     text_column: str = "text") -> DataFrame:
-    """Add columns that ``compute`` derives from slices of the text column.
+                     text_column: str = "text", size: int = SLICE_BYTES) -> DataFrame:
+    """Add columns that ``compute`` derives from slices of the text column, of about ``size`` bytes.
 
     ``fields`` is a DDL list of the new columns.  All other columns pass through; a column
     that has the name of a new one is replaced.
@@ -134,7 +134,7 @@ def add_text_columns(docs: DataFrame, fields: str, compute: Callable[[pa.Array],
     inputs = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{text_column}`").alias(source))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, source):
+        for part in text_slices(batches, source, size):
             made = compute(part.column(source))
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[:-1], *[made[f.name] for f in new]], names=[*part.schema.names[:-1], *[f.name for f in new]])

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.buffers import (Stretches, byte_table, list_column, lower_table, mix, text_bytes, text_slices,
                                    word_spans)
 from tidewater.llm.components import component_roots, save
+from tidewater.llm.membership import rows_in
 from tidewater.session import new_work_dir
 
 SLOTS = 64
@@ -150,7 +151,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     stars = save(spark, _stars(classes.select("class", F.explode("bands").alias("bucket"))), folder, "stars")
 
     members = stars.select(F.explode(F.array("pivot", "class")).alias("id")).distinct()
-    sets = texts.join(members, "id", "left_semi").mapInArrow(_sets(width), "id bigint, shingles array<bigint>")
+    sets = rows_in(texts, members, "id").mapInArrow(_sets(width), "id bigint, shingles array<bigint>")
     sets = save(spark, sets.dropDuplicates(["id"]), folder, "sets")
     checked = save(spark, _compare(stars, sets, percent, sketches=True), folder, "checked")
     apart = _stars(checked.select("class", F.explode("sketch").alias("bucket"), F.col("linked").alias("settled")))
