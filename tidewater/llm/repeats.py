@@ -17,16 +17,19 @@ record per task, not one per document.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.buffers import Stretches, list_column, mix, text_bytes, text_slices
 from tidewater.llm.components import save
+from tidewater.llm.membership import rows_in
 from tidewater.session import new_work_dir
 
 WINDOW = 50
@@ -38,7 +41,9 @@ PARTITION_BYTES = 32 << 20
 _RECORD = np.dtype([("key", "<u8"), ("run", "<u4"), ("doc", "<i8"), ("begin", "<u4"), ("more", "<u1")])
 _KEY = np.uint64(0xFFFFFFFFFFFF0000)
 """Bits of a hash that a record keeps as its key; with the run's 32 bits, 80 tell groups apart."""
-_PACKED = "part int, records binary, doc bigint, begins array<bigint>, ends array<bigint>, open array<boolean>"
+_PACKED = "part int, found boolean, records binary"
+"""Records of one partition of keys, or, once ``found``, of one partition of documents."""
+_RUNS = "doc bigint, begins array<bigint>, ends array<bigint>, open array<boolean>"
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -93,36 +98,37 @@ def _settle(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order[~twice], ~same[~twice], same[~twice]
 
 
-def _found(records: np.ndarray, undecided: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Runs of windows per document: those to remove, and those to look at once more."""
-    order = np.argsort(records["doc"], kind="stable")
-    records, undecided = records[order], undecided[order]
-    docs, counts = np.unique(records["doc"], return_counts=True)
-    begin = records["begin"].astype(np.int64)
-    yield pa.record_batch({
-        "part": pa.nulls(len(docs), pa.int32()), "records": pa.nulls(len(docs), pa.binary()), "doc": pa.array(docs),
-        "begins": list_column(begin, counts), "ends": list_column(begin + records["more"], counts), "open": list_column(undecided, counts)})
-
-
 def _planes(records: np.ndarray) -> bytes:
     """Records with equal bytes of all side by side, which compresses well."""
     return records.view(np.uint8).reshape(len(records), _RECORD.itemsize).T.tobytes()
 
 
+def _pack(records: np.ndarray, part: np.ndarray, found: bool) -> pa.RecordBatch:
+    """Group records by partition, in their present order."""
+    order = np.sort(part.astype(np.uint64) << np.uint64(32) | np.arange(len(part), dtype=np.uint64))
+    numbers, first = np.unique((order >> np.uint64(32)).astype(np.int32), return_index=True)
+    records = records[order & np.uint64(0xFFFFFFFF)]
+    packed = [_planes(x) for x in np.split(records, first[1:])] if len(records) else []
+    return pa.record_batch({"part": pa.array(numbers), "found": pa.array([found] * len(packed), pa.bool_()), "records": pa.array(packed, pa.binary())})
+
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, np.uint8).reshape(_RECORD.itemsize, -1).T.copy().view(_RECORD)[:, 0] for x in packed])
+
+
+def _found(records: np.ndarray, undecided: np.ndarray | bool, parts: int) -> pa.RecordBatch:
+    """Runs to remove or, where ``undecided``, to look at once more, on the way to their documents."""
+    records = records.copy()
+    records["key"], records["run"] = 0, undecided
+    return _pack(records, records["doc"] % parts, True)
+
+
 def _deal(records: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """Settle what one task can, and pack the rest by the partition that its key goes to."""
+    """Settle what one task can, and send the rest where its keys meet."""
     order, lowest, repeated = _settle(records)
-    if repeated.any():
-        yield from _found(records[order[repeated]], np.zeros(int(repeated.sum()), bool))
-    order = order[lowest].astype(np.uint64)
-    place = np.sort((records["key"][order] >> np.uint64(16)) % np.uint64(parts) << np.uint64(32) | order)
-    numbers, first = np.unique((place >> np.uint64(32)).astype(np.int32), return_index=True)
-    records = records[place & np.uint64(0xFFFFFFFF)]
-    packed = [_planes(x) for x in np.split(records, first[1:])] if len(records) else []
-    empty = pa.nulls(len(packed))
-    yield pa.record_batch({"part": pa.array(numbers), "records": pa.array(packed, pa.binary()), "doc": empty.cast(pa.int64()),
-                           "begins": empty.cast(pa.list_(pa.int64())), "ends": empty.cast(pa.list_(pa.int64())),
-                           "open": empty.cast(pa.list_(pa.bool_()))})
+    yield _found(records[order[repeated]], False, parts)
+    records = records[np.sort(order[lowest])]
+    yield _pack(records, (records["key"] >> np.uint64(16)) % np.uint64(parts), False)
 
 
 def _gather(make: Callable[[pa.RecordBatch], np.ndarray], parts: int):
@@ -139,32 +145,47 @@ def _gather(make: Callable[[pa.RecordBatch], np.ndarray], parts: int):
     return run
 
 
-def _meet(last_digit: bool):
+def _meet(parts: int, last_digit: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held = defaultdict(list)
         for batch in batches:
-            packed = batch.column("records")
-            held += [np.frombuffer(x, np.uint8).reshape(_RECORD.itemsize, -1).T.copy().view(_RECORD)[:, 0] for x in packed.drop_null().to_pylist()]
-            yield batch.filter(packed.is_null())
-        if not held:
-            return
-        records = np.concatenate(held)
-        order, lowest, repeated = _settle(records)
-        records = records[order]
-        if last_digit:
-            yield from _found(records[repeated], np.zeros(int(repeated.sum()), bool))
-            return
-        group = np.concatenate([[True], records["key"][1:] != records["key"][:-1]]).cumsum() - 1
-        open_ = lowest & (np.bincount(group, lowest)[group] > 1)
-        known = repeated | open_
-        yield from _found(records[known], open_[known])
+            yield batch.filter(batch.column("found"))
+            batch = batch.filter(pa.compute.invert(batch.column("found")))
+            for part, packed in zip(batch.column("part").to_pylist(), batch.column("records").to_pylist(), strict=True):
+                held[part].append(packed)
+        while held:
+            records = _unpack(held.popitem()[1])
+            order, lowest, repeated = _settle(records)
+            records = records[order]
+            if last_digit:
+                yield _found(records[repeated], False, parts)
+                continue
+            group = np.concatenate([[True], records["key"][1:] != records["key"][:-1]]).cumsum() - 1
+            undecided = lowest & (np.bincount(group, lowest)[group] > 1)
+            known = repeated | undecided
+            yield _found(records[known], undecided[known], parts)
     return run
 
 
+def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs found in each document."""
+    held = defaultdict(list)
+    for batch in batches:
+        for part, packed in zip(batch.column("part").to_pylist(), batch.column("records").to_pylist(), strict=True):
+            held[part].append(packed)
+    while held:
+        records = _unpack(held.popitem()[1])
+        records = records[np.argsort(records["doc"], kind="stable")]
+        docs, counts = np.unique(records["doc"], return_counts=True)
+        begin = records["begin"].astype(np.int64)
+        yield pa.record_batch({"doc": pa.array(docs), "begins": list_column(begin, counts), "ends": list_column(begin + records["more"], counts),
+                               "open": list_column(records["run"] > 0, counts)})
+
+
 def _exchange(records: DataFrame, parts: int, last_digit: bool) -> DataFrame:
-    """Bring equal keys together and return the runs found, one row a document."""
-    met = records.repartition(parts, F.coalesce("part", F.xxhash64("doc"))).mapInArrow(_meet(last_digit), _PACKED)
-    return met.groupBy("doc").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("begins", "ends", "open")])
+    """Bring equal keys together, then the runs found to their documents."""
+    met = records.repartition(parts, "part").mapInArrow(_meet(parts, last_digit), _PACKED)
+    return met.repartition(parts, "part").mapInArrow(_by_document, _RUNS)
 
 
 def _run_anchors(part: pa.RecordBatch) -> np.ndarray:
@@ -235,7 +256,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     look = F.arrays_zip("begins", "ends", "open")
     undecided = runs.select("doc", F.filter(look, lambda x: x["open"]).alias("x")).where(F.size("x") > 0)
     undecided = undecided.select("doc", F.col("x.begins").alias("begins"), F.col("x.ends").alias("ends"))
-    windows = known.join(undecided, "doc").mapInArrow(_gather(_open_windows, parts), _PACKED)
+    windows = rows_in(known, undecided.select("doc"), "doc").join(undecided, "doc").mapInArrow(_gather(_open_windows, parts), _PACKED)
     settled = runs.select("doc", F.filter(look, lambda x: ~x["open"]).alias("x")).select(
         "doc", F.col("x.begins").alias("begins"), F.col("x.ends").alias("ends"))
     marks = settled.union(_exchange(windows, parts, True).select("doc", "begins", "ends"))
