@@ -10,6 +10,7 @@ from tidewater.functions import accesslog as al
 from tidewater.functions import text as tx
 from tidewater.functions import timefmt as tf
 from tidewater.functions.prices import clean_price
+from tidewater.operators.decode import strict_object_keys
 from tidewater.udfs import register_sql_functions
 
 
@@ -101,3 +102,19 @@ def test_url_segment_and_exclusion(spark):
 
 def test_words(spark):
     assert _one(spark, ["a b\tc　d", "  ", None], lambda c: F.size(tx.words(c))) == [4, 0, None]
+
+
+def test_prices_are_decimal_numbers_only(spark):
+    # Made-up price texts that a plain cast would read as numbers.
+    assert _one(spark, ["NaN", "Infinity", "12d", "1.5", ".", "-3"], clean_price) == [None, None, None, 1.5, None, -3.0]
+
+
+def test_plain_symbols_are_no_emoji(spark):
+    # Made-up titles.
+    assert _one(spark, ["★送料無料★ ♪→", "⭐😀"], tx.emoji_to_alias) == ["★送料無料★ ♪→", ":2b50::1f600:"]
+
+
+def test_text_after_an_object_is_not_json(spark):
+    # Deliberately broken messages, made up for this test.
+    values = ['{"x":1}] junk', '{"x":1}} junk', '{"x":1} junk', '{"x":1}, 2', '{"x":1}']
+    assert _one(spark, values, strict_object_keys) == [None] * 4 + [["x"]]

@@ -79,6 +79,15 @@ def flag_all_null(fields: list[str]) -> Column:
 
 # ---------------------------------------------------------------- strict JSON
 
+def _is_one_value(value: Column) -> Column:
+    """True for text that is one JSON value: it fits alone in an array and as a member of an object.
+
+    Trailing text can close one of the two early, but not both.
+    """
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    return (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1) & in_object
+
+
 def strict_object_map(value: Column) -> Column:
     """``map<string,string>`` of a strict JSON object, else null.
 
@@ -87,7 +96,7 @@ def strict_object_map(value: Column) -> Column:
     numbers, booleans, objects and arrays keep their JSON text.  The quadratic
     clean-up of repeated keys only runs for the rare objects that have them.
     """
-    whole = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    whole = _is_one_value(value)
     parsed = F.from_json(value, T.MapType(T.StringType(), T.StringType()),
                          {"allowSingleQuotes": "false"})
     keys = F.map_keys(parsed)
@@ -112,7 +121,7 @@ def strict_json_variant(value: Column) -> Column:
     """
     wrapped_text = F.concat(F.lit("["), value, F.lit("]"))
     wrapped = F.try_parse_json(wrapped_text)
-    single = F.json_array_length(wrapped_text) == 1
+    single = _is_one_value(value)
     is_object = value.rlike(r"^\s*\{")
     return F.when(is_object & single, F.try_variant_get(wrapped, "$[0]", "variant"))
 

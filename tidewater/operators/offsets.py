@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.deadletter import latest_cursor
-from tidewater.operators.joins import checked_broadcast
 
 EARLIEST = -2
 LEDGER_COLUMNS = ["job_name", "version", "topic", "partition", "offset", "saved_at"]
@@ -37,7 +36,7 @@ def resume_positions(partitions: DataFrame, ledger: DataFrame, job_name: str, ve
     """
     stored = current_positions(ledger, job_name, version, topic).select("partition", "offset")
     parts = partitions.select("partition").distinct()
-    joined = parts.join(checked_broadcast(stored), "partition", "left")
+    joined = parts.join(stored, "partition", "left")
     return joined.select(F.lit(topic).alias("topic"), "partition",
                          F.when(F.col("offset").isNull(), F.lit(EARLIEST).cast("bigint"))
                           .otherwise(F.col("offset") + 1).alias("start_offset"))

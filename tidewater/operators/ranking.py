@@ -84,7 +84,7 @@ def row_number_per_group(df: DataFrame, group: list[str], order: list[Column],
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     joined = _join_slices(ranged, offsets, group)
-    return joined.withColumn(name, (F.col("_before") + F.col("_idx") - F.col("_first") + 1).cast("int")) \
+    return joined.withColumn(name, (F.col("_before") + F.col("_idx") - F.col("_first") + 1).cast("bigint")) \
                  .drop("_pid", "_idx", "_first", "_before")
 
 

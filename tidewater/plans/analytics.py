@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import timefmt as tf
 from tidewater.functions.prices import clean_price
-from tidewater.operators.joins import checked_broadcast
 from tidewater.operators.ranking import first_per_group, previous_in_group, row_number_per_group
 from tidewater.plans.tables import good_listings, table
 from tidewater.spec import LINEAGE
@@ -77,7 +76,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = table(spark, tables_dir, "model_catalog").select("jan_code", "category_id")
     cats = table(spark, tables_dir, "category_catalog").select("category_id")
     joined = rows.where(F.col("price").isNotNull()).join(
-        checked_broadcast(models.join(cats, "category_id")), "jan_code")
+        models.join(cats, "category_id"), "jan_code")
     q = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)
     return joined.groupBy("category_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "category_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

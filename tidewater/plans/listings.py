@@ -127,7 +127,7 @@ def rank_listings_per_product(spark: SparkSession, tables_dir: str) -> DataFrame
         rows, ["jan_code"],
         [F.col("fetch_time").desc_nulls_last(), F.col("partition").asc(), F.col("offset").asc()],
         name="rank")
-    return ranked.select(*LINEAGE, "jan_code", "fetch_time", "rank")
+    return ranked.select(*LINEAGE, "jan_code", "fetch_time", F.col("rank").cast("int").alias("rank"))
 
 
 def run_rank_consecutive(spark: SparkSession, tables_dir: str) -> DataFrame:

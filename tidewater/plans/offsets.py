@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import checked_broadcast
 from tidewater.operators.offsets import current_positions, resume_positions
 from tidewater.plans.tables import table
 
@@ -35,7 +34,7 @@ def topic_lag(messages: DataFrame, ledger: DataFrame, topic: str) -> DataFrame:
     stored = current_positions(ledger, topic=topic).select("job_name", "version", "partition",
                                                            F.col("offset").alias("stored"))
     grid = grid.join(stored, ["job_name", "version", "partition"], "left")
-    beyond = msgs.join(checked_broadcast(grid), "partition", "inner").where(
+    beyond = msgs.join(grid, "partition", "inner").where(
         F.col("stored").isNull() | (F.col("offset") > F.col("stored")))
     lag = beyond.groupBy("job_name", "version", "partition").agg(F.count(F.lit(1)).alias("lag"))
     return grid.join(lag, ["job_name", "version", "partition"], "left").select(

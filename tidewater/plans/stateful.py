@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import checked_broadcast
 from tidewater.operators.ranking import row_number_per_group
 from tidewater.plans.streams import good_listing_stream, listing_topic
 from tidewater.plans.tables import table
@@ -188,7 +187,7 @@ def refreshing_lookup_job(spark: SparkSession, topic: Topic, load_models, root:
     def handler(batch: DataFrame, batch_id: int) -> None:
         models = cache.get()
         keyed = batch.withColumn("_k", F.when(F.col("jan_code") != "", F.col("jan_code")))
-        joined = keyed.join(checked_broadcast(models), keyed["_k"] == models["jan_code"], "left")
+        joined = keyed.join(models, keyed["_k"] == models["jan_code"], "left")
         write_batch_folder(joined.select(*[keyed[c] for c in LINEAGE], keyed["jan_code"], "model_id",
                                          "model", "brand"), out, batch_id)
 

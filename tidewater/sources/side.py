@@ -2,7 +2,7 @@
 
 Relational tables are read in parallel slices of a numeric column when one is
 given; a predicate is applied by the database itself.  Catalog tables of fixed
-size may be broadcast by the joins that use them (see ``checked_broadcast``).
+size is broadcast by the joins that use them.
 """
 
 from __future__ import annotations

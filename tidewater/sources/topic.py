@@ -5,19 +5,18 @@ servers) or a folder of Parquet files with Kafka's reader columns
 (``kind="files"``): ``topic, partition, offset, timestamp, key, value``.  The
 folder binding serves tests and replays of saved topic tables; it is read as a
 file stream, so each new file is a new slice of the topic and
-``max_files_per_trigger`` bounds a micro-batch.  ``location`` may also name one
-Parquet file, which is then streamed through a glob filter on its folder.
+``max_files_per_trigger`` bounds a micro-batch.  A location whose name ends in
+``.parquet`` is a saved table, one file or a folder of part files; any other is a
+folder of slices.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import checked_broadcast
 from tidewater.operators.offsets import EARLIEST, starting_offsets_json
 from tidewater.session import pin_utc
 
@@ -34,22 +33,22 @@ class Topic:
     options: dict = field(default_factory=dict)
 
 
-def _is_single_file(location: str) -> bool:
-    return location.endswith(".parquet") and os.path.isfile(location.removeprefix("file:"))
+def _files_of(location: str) -> str:
+    """Path pattern of a topic's files.
+
+    The pattern for a saved table matches just its own name.  Spark's file stream takes a
+    single file only through a pattern, and lists a folder's parts the same way.
+    """
+    location = location.rstrip("/")
+    return f"{location[:-1]}[{location[-1]}]" if location.endswith(".parquet") else f"{location}/*/*.parquet"
 
 
 def _file_reader(spark: SparkSession, topic: Topic, stream: bool, max_files_per_trigger: int | None):
     pin_utc(spark)
     reader = spark.readStream if stream else spark.read
-    if _is_single_file(topic.location):
-        folder, name = os.path.split(topic.location)
-        schema = spark.read.parquet(topic.location).schema
-        reader = reader.schema(schema).option("pathGlobFilter", name)
-        path = folder
-    else:
-        path = topic.location.rstrip("/") + "/*/*.parquet"
-        if stream:
-            reader = reader.schema(spark.read.parquet(path).schema)
+    path = _files_of(topic.location)
+    if stream:
+        reader = reader.schema(spark.read.parquet(path).schema)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in topic.options.items():
@@ -78,7 +77,7 @@ def _from_positions(df: DataFrame, starting: DataFrame | None) -> DataFrame:
     if starting is None:
         return df
     start = starting.select("topic", "partition", F.col("start_offset").alias("_start"))
-    joined = df.join(checked_broadcast(start), ["topic", "partition"], "left")
+    joined = df.join(start, ["topic", "partition"], "left")
     return joined.where(F.col("_start").isNull() | (F.col("_start") == EARLIEST)
                         | (F.col("offset") >= F.col("_start"))).drop("_start")
 

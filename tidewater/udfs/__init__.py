@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.prices import DECIMAL_PATTERN
 from tidewater.spec import parse_schema
 
 # Shipped SQL-bodied functions: name -> CREATE statement.
@@ -25,7 +26,8 @@ SQL_FUNCTIONS = {
     # Price text without ',', yen signs and white space, read as a number; null if not numeric.
     "clean_price": (
         "CREATE OR REPLACE TEMPORARY FUNCTION clean_price(t STRING) RETURNS DOUBLE RETURN "
-        "try_cast(regexp_replace(t, '[,¥￥円\\\\p{IsWhite_Space}]', '') AS DOUBLE)"),
+        "CASE WHEN regexp_replace(t, '[,¥￥円\\\\p{IsWhite_Space}]', '') RLIKE '" + DECIMAL_PATTERN + "' THEN "
+        "try_cast(regexp_replace(t, '[,¥￥円\\\\p{IsWhite_Space}]', '') AS DOUBLE) END"),
     # Twelve times the 32-bit string hash (h = 31*h + UTF-16 unit), wrapped to 32 bits, as text.
     "scaled_hash": (
         "CREATE OR REPLACE TEMPORARY FUNCTION scaled_hash(t STRING) RETURNS STRING RETURN "
