@@ -58,4 +58,4 @@ def rows_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
             keys = batch.column(column)
             yield batch.filter(pa.array(may_hold(held.value, keys.fill_null(0).to_numpy()) & keys.is_valid().to_numpy(zero_copy_only=False)))
 
-    return df.mapInArrow(run, df.schema).join(ids.toDF(column), column, "left_semi")
+    return df.mapInArrow(run, df.schema).join(ids.toDF(column).hint("merge"), column, "left_semi")
