@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.buffers import Stretches, add_text_columns, list_column, text_bytes, word_spans
 
 MODEL_FILE = "piece_bpe_32k.model"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 """Text encoded at once; larger slices repeat more of their chunks."""
 _NEVER = 1 << 40
 
