@@ -27,16 +27,21 @@ MIN_TEXTS = 5
 OTHER_WORDS = 40_000
 """Words of other texts that the machine learns to let pass, most frequent first."""
 SUSPECTS = 2000
-COMMON = 0.25
-"""An insult stands in at least this share as many toxic texts as the most frequent one."""
-LANDMARKS = 96
+PURITY = 0.8
+"""At least this share of the texts with an insult are toxic."""
+EXCESS = 6.0
+"""By how many standard deviations an insult prefers toxic texts; rarer words do so by chance."""
+LANDMARKS = 150
+"""Landmarks from insults, from other words, and added in each round."""
+ROUNDS = 3
 DECAY = 0.6
 REACH = 5
 MARGIN = 0.4
 """Decision value that scores 0.7; trained insults lie at 1 and other words at -1."""
-_SIZE = 28
+_SIZE = 43
 _STEPS = [(i, j) for j in range(2, REACH + 1) for i in range(1, j)]
-_CODES = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b > 127 else 0 for b in range(256)], np.int32)
+_CODES = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 + b % 16 if 128 <= b < 192 else 0 for b in range(256)], np.int32)
+"""Letters A to Z in either case; another letter counts by the last bits of its later bytes, which its case leaves alone."""
 _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 
 
@@ -89,16 +94,24 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(6 * (worst - MARGIN) + np.log(0.7 / 0.3), -50, 50)))
 
 
-def _features(words: list[str]) -> np.ndarray:
-    """Normalised triple weights of each word, one row a word."""
+def _known_triples(words: list[str]) -> np.ndarray:
+    """All triples of the words, sorted."""
     codes, starts, ends, _ = _letters(pa.array(words, pa.string()))
-    out = np.zeros((len(words), _SIZE ** 3), np.float32)
+    return np.unique(np.concatenate([triple for _, triple, _ in _triples(codes, starts, ends)]))
+
+
+def _features(words: list[str], known: np.ndarray) -> np.ndarray:
+    """Normalised weights of the known triples in each word, one row a word."""
+    codes, starts, ends, _ = _letters(pa.array(words, pa.string()))
+    out = np.zeros((len(words), len(known)), np.float32)
     owner = np.zeros(len(codes), np.int32)
     owner[starts[1:]] = 1
     owner = np.cumsum(owner)
     for at, triple, weight in _triples(codes, starts, ends):
-        np.add.at(out, (owner[at], triple), weight)
-    return out / _norms(ends - starts)[:, None]
+        column = np.minimum(np.searchsorted(known, triple), len(known) - 1)
+        held = known[column] == triple
+        np.add.at(out, (owner[at[held]], column[held]), weight)
+    return out / _norms(ends - starts)[:, None].astype(np.float32)
 
 
 _DROP = bytes(b for b in range(128) if not _CODES[b] and not _SPACE[b])
@@ -157,30 +170,49 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     share = sizes.get(1, 0) / max(sizes.sum(), 1)
     seen = table["toxic"] + table["other"]
     excess = (table["toxic"] - seen * share) / np.sqrt(seen * share * (1 - share) + 1e-9)
-    suspects = table[(seen >= MIN_TEXTS) & (excess > 4) & (table["toxic"] > 0.6 * seen)].nlargest(SUSPECTS, "toxic").set_index("word")
+    suspects = table[(seen >= MIN_TEXTS) & (excess > EXCESS) & (table["toxic"] >= PURITY * seen)].nlargest(SUSPECTS, "toxic").set_index("word")
     around = texts.where("toxic = 1").select("text").mapInArrow(_neighbours(set(suspects.index)), "word string, before string")
     around = around.distinct().groupBy("word").count().toPandas().set_index("word")["count"]
     varied = around.reindex(suspects.index).fillna(0) > 0.5 * suspects["toxic"]
-    insults = suspects[varied & (suspects["toxic"] >= COMMON * suspects["toxic"].max())].reset_index()
+    insults = suspects[varied].reset_index()
     rest = table[table["toxic"] < 0.4 * seen].nlargest(OTHER_WORDS, "other")
     if insults.empty or rest.empty:
         return ToxicityModel(np.zeros(_SIZE ** 3), -1.0)
-    landmarks = [*insults.nlargest(LANDMARKS // 2, "toxic")["word"], *rest["word"][:LANDMARKS // 2]]
-    return _train(landmarks, [*insults["word"]], [*rest["word"]])
+    return _train([*insults["word"]], [*rest["word"]])
 
 
-def _train(landmarks: list[str], insults: list[str], rest: list[str]) -> ToxicityModel:
-    """A linear machine with squared hinge loss on the landmark features, folded back to triples."""
-    marks = _features(landmarks)
-    values, vectors = np.linalg.eigh(marks @ marks.T)
-    good = values > 1e-4
-    project = vectors[:, good] / np.sqrt(values[good])
+def _train(insults: list[str], rest: list[str]) -> ToxicityModel:
+    """A linear machine on the landmark features, folded back to triples.
+
+    Both lists begin with the most frequent words.  Each round adds the other words that
+    come closest to an insult, such as its bare stem, to the landmarks and to the cost.
+    """
     words = [*insults, *rest]
-    x = np.vstack([_features(words[i:i + 1000]) @ marks.T for i in range(0, len(words), 1000)]) @ project
-    x = np.hstack([x, np.ones((len(x), 1))])
     y = np.repeat([1.0, -1.0], [len(insults), len(rest)])
     cost = np.repeat([10 / len(insults), 10 / len(rest)], [len(insults), len(rest)])
-    w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-3)
+    landmarks, close = [*insults[:LANDMARKS], *rest[:LANDMARKS]], np.zeros(0, np.int64)
+    for _ in range(ROUNDS):
+        known = _known_triples(landmarks)
+        marks = _features(landmarks, known)
+        values, vectors = np.linalg.eigh(marks @ marks.T)
+        good = values > 1e-4
+        project = vectors[:, good] / np.sqrt(values[good])
+        x = np.vstack([_features(words[i:i + 1000], known) @ marks.T for i in range(0, len(words), 1000)]) @ project
+        x = np.hstack([x, np.ones((len(x), 1))])
+        dear = cost.copy()
+        dear[close] += 5 / max(len(close), 1)
+        w = _fit(x, y, dear)
+        nearest = len(insults) + np.argsort(-(x[len(insults):] @ w), kind="stable")[:LANDMARKS]
+        close = np.union1d(close, nearest)
+        landmarks = list(dict.fromkeys([*landmarks, *[words[i] for i in nearest]]))
+    weights = np.zeros(_SIZE ** 3, np.float32)
+    weights[known] = (project @ w[:-1]) @ marks
+    return ToxicityModel(weights, float(w[-1]))
+
+
+def _fit(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """Newton's method for a support vector machine with squared hinge loss."""
+    w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-4)
     for _ in range(50):
         active = y * (x @ w) < 1
         a = x[active] * cost[active, None]
@@ -188,7 +220,7 @@ def _train(landmarks: list[str], insults: list[str], rest: list[str]) -> Toxicit
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    return ToxicityModel((project @ w[:-1]) @ marks, float(w[-1]))
+    return w
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
