@@ -34,6 +34,8 @@ EXCESS = 6.0
 LANDMARKS = 150
 """Landmarks from insults, from other words, and added in each round."""
 ROUNDS = 3
+BLOCK = 1000
+"""Words whose features are in memory at once."""
 DECAY = 0.6
 REACH = 5
 MARGIN = 0.4
@@ -197,16 +199,18 @@ def _train(insults: list[str], rest: list[str]) -> ToxicityModel:
         values, vectors = np.linalg.eigh(marks @ marks.T)
         good = values > 1e-4
         project = vectors[:, good] / np.sqrt(values[good])
-        x = np.vstack([_features(words[i:i + 1000], known) @ marks.T for i in range(0, len(words), 1000)]) @ project
-        x = np.hstack([x, np.ones((len(x), 1))])
+        fold = marks.T @ project.astype(np.float32)
+        x = np.ones((len(words), fold.shape[1] + 1), np.float32)
+        for i in range(0, len(words), BLOCK):
+            x[i:i + BLOCK, :-1] = _features(words[i:i + BLOCK], known) @ fold
         dear = cost.copy()
         dear[close] += 5 / max(len(close), 1)
         w = _fit(x, y, dear)
-        nearest = len(insults) + np.argsort(-(x[len(insults):] @ w), kind="stable")[:LANDMARKS]
+        nearest = len(insults) + np.argsort(-(x[len(insults):] @ w.astype(np.float32)), kind="stable")[:LANDMARKS]
         close = np.union1d(close, nearest)
         landmarks = list(dict.fromkeys([*landmarks, *[words[i] for i in nearest]]))
     weights = np.zeros(_SIZE ** 3, np.float32)
-    weights[known] = (project @ w[:-1]) @ marks
+    weights[known] = fold @ w[:-1]
     return ToxicityModel(weights, float(w[-1]))
 
 
@@ -214,9 +218,14 @@ def _fit(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Newton's method for a support vector machine with squared hinge loss."""
     w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-4)
     for _ in range(50):
-        active = y * (x @ w) < 1
-        a = x[active] * cost[active, None]
-        new = np.linalg.solve(a.T @ x[active] + np.diag(ridge), a.T @ y[active])
+        left, right = np.diag(ridge), np.zeros(len(w))
+        for i in range(0, len(x), BLOCK):
+            part, want = x[i:i + BLOCK].astype(float), y[i:i + BLOCK]
+            active = want * (part @ w) < 1
+            part, dear = part[active], cost[i:i + BLOCK][active]
+            left += (part * dear[:, None]).T @ part
+            right += part.T @ (dear * want[active])
+        new = np.linalg.solve(left, right)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
