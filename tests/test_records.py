@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 
 from tidewater.operators.offsets import resume_positions
 from tidewater.plans import accesslog, deadletters, offsets, orders, profiles
+from tidewater.sinks.files import read_batch_folders
+from tidewater.sources.topic import Topic, read_topic
 
 
 def _table(tables, name):
@@ -157,6 +159,21 @@ def test_replay_marks_and_second_replay_sends_nothing(spark):
     assert again.count() == 0
 
 
+def test_replays_of_two_jobs_share_a_topic(spark, tmp_path):
+    # Made-up envelopes: one payload to send and one to park for each job.
+    rows = [("e_error_data", 0, i, f"{job}&20240101000000&E&{payload}")
+            for i, (job, payload) in enumerate([(j, p) for j in ("a", "b/c") for p in ('{"u":"%s"}' % j, f"junk {j}")])]
+    msgs = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value string")
+    ledger, topics = f"{tmp_path}/ledger", f"{tmp_path}/topics"
+    for job in ("a", "b/c"):
+        assert deadletters.run_replay(spark, msgs, ledger, topics, job).count() == 2
+    sent = read_topic(spark, Topic("e", f"{topics}/e")).collect()
+    assert sorted(json.loads(r["value"])["u"] for r in sent) == ["a", "b/c"]
+    assert len({(r["partition"], r["offset"]) for r in sent}) == 2
+    assert sorted(r["value"] for r in read_batch_folders(spark, f"{topics}/_parked").collect()) == ["junk a", "junk b/c"]
+    assert deadletters.run_replay(spark, msgs, ledger, topics, "b/c").count() == 0
+
+
 def test_resume_positions_and_lag(spark, tables):
     parts = spark.createDataFrame([(0,), (1,)], "partition int")
     ledger = spark.createDataFrame(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,9 +54,17 @@ def _offset(batch_id: int):
             + F.shiftleft(task, ROW_BITS) + row)
 
 
+def _slice(path: str, batch_id: int, writer: str) -> str:
+    """The folder of one batch; writers that share a path have their own slices."""
+    return f"{path.rstrip('/')}/batch={batch_id:012d}" + (f"-{quote(writer, safe='')}" if writer else "")
+
+
 def write_topic_batch(df: DataFrame, topic: Topic, batch_id: int, value: str = "value",
-                      key: str | None = None, headers: tuple[str, ...] = ()) -> None:
-    """Publish one batch; on a file topic a retried batch overwrites its own slice."""
+                      key: str | None = None, headers: tuple[str, ...] = (), writer: str = "") -> None:
+    """Publish one batch; on a file topic a retried batch overwrites its own slice.
+
+    Jobs that share a file topic each give their name as ``writer``.
+    """
     if topic.kind == "kafka":
         msgs = df.select(F.col(key).cast("string").alias("key") if key else F.lit(None).cast("string").alias("key"),
                          F.col(value).cast("string").alias("value"),
@@ -63,7 +73,7 @@ def write_topic_batch(df: DataFrame, topic: Topic, batch_id: int, value: str = "
              .option("topic", topic.name).save())
         return
     msgs = topic_messages(df, topic, batch_id, value, key, headers)
-    msgs.write.mode("overwrite").parquet(f"{topic.location.rstrip('/')}/batch={batch_id:012d}")
+    msgs.write.mode("overwrite").parquet(_slice(topic.location, batch_id, writer))
 
 
 def _kafka_headers(headers: tuple[str, ...]):
@@ -109,9 +119,9 @@ def start_foreach_batch(df: DataFrame, handler, checkpoint: str, trigger: dict,
     return start(writer)
 
 
-def write_batch_folder(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch_folder(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", writer: str = "") -> None:
     """One micro-batch into ``<path>/batch=<id>``, replacing a retried batch's files."""
-    df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch={batch_id:012d}")
+    df.write.mode("overwrite").format(fmt).save(_slice(path, batch_id, writer))
 
 
 def read_batch_folders(spark, path: str, fmt: str = "parquet") -> DataFrame:
