@@ -177,3 +177,8 @@ def test_decode_is_the_same_on_a_stream(spark, tables):
     assert streamed.count() == batch.count()
     assert streamed.select("partition", "offset").exceptAll(batch.select("partition", "offset")).count() == 0
     assert F is not None
+
+
+def test_each_message_is_parsed_once(spark, tables):
+    plan = listings.decode_listings(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -38,19 +38,19 @@ def with_parsed(df: DataFrame, schema: T.StructType, value: str = "value") -> Da
                           | F.col(f"{PARSED}.{CORRUPT_COLUMN}").isNotNull()))
 
 
-def good_rows(parsed: DataFrame, schema: T.StructType, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Good messages with ``keep`` columns followed by the schema's fields as columns."""
-    fields = [F.col(f"{PARSED}.{f.name}").alias(f.name) for f in schema.fields]
-    return parsed.where(~F.col(BAD)).select(*[F.col(c) for c in keep], *fields)
-
-
 def bad_rows(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ("topic", "partition", "offset", "value")) -> DataFrame:
     return parsed.where(F.col(BAD)).select(*keep)
 
 
 def decode_json(df: DataFrame, schema: T.StructType, keep=(), value: str = "value") -> DataFrame:
-    """Good messages decoded into one column per top-level schema field."""
-    return good_rows(with_parsed(df, schema, value), schema, keep)
+    """Good messages decoded into one column per top-level schema field, after ``keep``.
+
+    Bad messages leave inside the expression that parses.  As a filter, the test would be
+    pushed below the projection and parse every message again.
+    """
+    good = F.filter(F.array(parse_json_column(F.col(value), schema)),
+                    lambda m: m.isNotNull() & m[CORRUPT_COLUMN].isNull())
+    return df.select(*keep, F.inline(good)).drop(CORRUPT_COLUMN)
 
 
 def decode_with_lineage(df: DataFrame, schema: T.StructType, value: str = "value") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.decode import BAD, good_rows, with_parsed
+from tidewater.operators.decode import BAD, decode_json, with_parsed
 from tidewater.session import new_work_dir
 from tidewater.sinks.files import read_batch_folders, write_batch_folder
 from tidewater.sources.topic import Topic, read_topic_stream
@@ -231,7 +231,7 @@ def sink_console_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -
 
 def _good_stream(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:
     stream = read_topic_stream(spark, topic, max_per_trigger=max_per_trigger)
-    return good_rows(with_parsed(stream, LISTING_SCHEMA), LISTING_SCHEMA, keep=[*LINEAGE, "timestamp"])
+    return decode_json(stream, LISTING_SCHEMA, keep=[*LINEAGE, "timestamp"])
 
 
 def good_listing_stream(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:

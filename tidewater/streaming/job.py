@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import deadletter as dl
-from tidewater.operators.decode import BAD, INPUT_SCHEMA_MISMATCH, decode_delimited, good_rows, with_parsed
+from tidewater.operators.decode import BAD, INPUT_SCHEMA_MISMATCH, decode_delimited, decode_json, with_parsed
 from tidewater.operators.offsets import ledger_rows
 from tidewater.sinks.files import (start_console_sink, start_file_sink, start_foreach_batch,
                                    start_topic_sink, write_batch_folder, write_topic_batch)
@@ -51,8 +51,7 @@ def decode_stream(stream: DataFrame, spec: JobSpec) -> tuple[DataFrame, DataFram
     if spec.input.data_type == "text":
         return decode_delimited(stream, list(spec.input.text_fields), spec.input.text_split, keep=keep), None
     schema = parse_schema(spec.input.schema)
-    parsed = with_parsed(stream, schema)
-    return good_rows(parsed, schema, keep), parsed.where(F.col(BAD)).select(*LINEAGE, "timestamp", "value")
+    return decode_json(stream, schema, keep), with_parsed(stream, schema).where(F.col(BAD)).select(*LINEAGE, "timestamp", "value")
 
 
 def transform(good: DataFrame, spec: JobSpec) -> DataFrame:
