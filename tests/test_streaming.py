@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.conftest import rows_of
 from tidewater.plans import listings, stateful, stores, streams
 from tidewater.plans.pricing_stream import dedup_listings_job
 from tidewater.session import local_path, new_work_dir
@@ -168,6 +169,15 @@ def test_append_checks_columns_first(spark, tables, feed):
     assert jdbc.read_table(spark, url, "LISTING_LOG").count() == rows.count()
 
 
+def test_retried_append_batch_adds_its_rows_once(spark):
+    url = stores.derby_url(new_work_dir(spark, "append-retry"))
+    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, None)], "item_id string, price bigint")
+    for batch_id in (0, 0, 1):
+        jdbc.append_table(rows, url, "LOG", batch_id=batch_id)
+    got = jdbc.read_table(spark, url, "LOG", partition_column="id")
+    assert rows_of(got, "item_id", "price") == [(None, None)] * 2 + [("a", 1)] * 4
+
+
 def test_index_keeps_latest_document(spark, tables, feed):
     topic = file_topic(spark, feed, slices=3)
     docs = stores.index_listings_job(spark, topic, new_work_dir(spark, "idx"), max_per_trigger=1)

@@ -10,10 +10,11 @@ replaces one that sorts lower.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.ranking import last_per_group
-from tidewater.sources.side import jdbc_properties
+from tidewater.sources.side import jdbc_properties, read_jdbc_table
 
 VARCHAR = "VARCHAR(32672)"
 _SQL_TYPES = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.ShortType: "SMALLINT",
@@ -66,11 +67,15 @@ def _sql_type(dt: T.DataType) -> str:
 
 
 def append_table(df: DataFrame, url: str, table: str, id_column: str = "id",
-                 properties: dict | None = None) -> None:
+                 properties: dict | None = None, batch_id: int | None = None) -> None:
     """Append rows, creating the table (with an auto-increment id key) if missing.
 
     An existing table's non-id columns must equal the rows' columns in count,
     names (ignoring case) and order; otherwise nothing is written and the call fails.
+
+    With a ``batch_id`` the rows go through a staging table and enter the table in one
+    transaction that also records the id in ``<table>_BATCHES``; a batch whose id is
+    recorded is skipped, so a retried batch doesn't double its rows.
     """
     spark = df.sparkSession
     existing = table_columns(spark, url, table, properties)
@@ -83,7 +88,23 @@ def append_table(df: DataFrame, url: str, table: str, id_column: str = "id",
         theirs = [c.lower() for c in df.columns]
         if mine != theirs:
             raise ValueError(f"table {table} has columns {mine}, rows have {theirs}")
-    df.write.jdbc(url, q(table), "append", properties=jdbc_properties(url, properties))
+    props = jdbc_properties(url, properties)
+    if batch_id is None:
+        df.write.jdbc(url, q(table), "append", properties=props)
+        return
+    done, stage = f"{table}_BATCHES", f"{table}_STAGE_{batch_id}"
+    if table_columns(spark, url, done, properties) is None:
+        execute(spark, url, [f"CREATE TABLE {q(done)} ({q('batch_id')} BIGINT PRIMARY KEY)"], properties)
+    elif not read_table(spark, url, done, properties).where(F.col("batch_id") == batch_id).isEmpty():
+        return
+    cols = ", ".join(q(c) for c in (existing or [id_column, *df.columns]) if c.lower() != id_column.lower())
+    if table_columns(spark, url, stage, properties) is None:
+        execute(spark, url, [f"CREATE TABLE {q(stage)} AS SELECT {cols} FROM {q(table)} WITH NO DATA"], properties)
+    else:
+        execute(spark, url, [f"DELETE FROM {q(stage)}"], properties)
+    df.write.jdbc(url, q(stage), "append", properties=props)
+    execute(spark, url, [f"INSERT INTO {q(table)} ({cols}) SELECT {cols} FROM {q(stage)}",
+                         f"INSERT INTO {q(done)} VALUES ({batch_id})", f"DROP TABLE {q(stage)}"], properties)
 
 
 def upsert(df: DataFrame, url: str, table: str, keys: list[str], order: list[str],
@@ -163,5 +184,7 @@ def mysql_upsert_statement(table: str, columns: list[str], update_columns: list[
     return f"INSERT INTO `{table}` ({cols}) VALUES ({marks}) ON DUPLICATE KEY UPDATE {sets}"
 
 
-def read_table(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    return spark.read.jdbc(url, q(table), properties=jdbc_properties(url, properties))
+def read_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+               partition_column: str | None = None) -> DataFrame:
+    """A table as it is now, read in parallel ranges of ``partition_column`` where one is given."""
+    return read_jdbc_table(spark, url, q(table), partition_column=partition_column, properties=properties)

@@ -37,10 +37,10 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *, condition: str
         url, f"(SELECT MIN({_quote(partition_column)}) AS lo, MAX({_quote(partition_column)}) AS hi "
              f"FROM {source if not condition else '(SELECT * FROM ' + table + ' WHERE ' + condition + ') b'}) bounds",
         properties=props).first()
-    if bounds is None or bounds["LO"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, source, properties=props)
-    return spark.read.jdbc(url, source, column=_quote(partition_column), lowerBound=int(bounds["LO"]),
-                           upperBound=int(bounds["HI"]) + 1, numPartitions=num_partitions, properties=props)
+    return spark.read.jdbc(url, source, column=_quote(partition_column), lowerBound=int(bounds[0]),
+                           upperBound=int(bounds[1]) + 1, numPartitions=num_partitions, properties=props)
 
 
 def _quote(name: str) -> str:
@@ -77,15 +77,16 @@ def read_catalog_table(spark: SparkSession, name: str, alias: str | None = None)
 
 
 def read_search_index(spark: SparkSession, location: str, resource: str | None = None,
-                      connector: bool = False) -> DataFrame:
+                      connector: bool = False, options: dict | None = None) -> DataFrame:
     """A search index as a side table.
 
     With ``connector`` the index is read through the Elasticsearch connector
-    (``location`` = nodes, ``resource`` = index); otherwise ``location`` is a folder
+    (``location`` = nodes, ``resource`` = index, ``options`` such as ``es.port`` and
+    ``es.net.http.auth.user``); otherwise ``location`` is a folder
     written by ``tidewater.sinks.index`` and each document's current version is read.
     """
     if connector:
         return (spark.read.format("org.elasticsearch.spark.sql").option("es.nodes", location)
-                     .load(resource))
+                     .options(**(options or {})).load(resource))
     from tidewater.sinks.index import current_documents
     return current_documents(spark, location)
