@@ -47,6 +47,18 @@ def test_near_duplicate_groups(docs):
     assert {r.id: (r.n_shingles, r.component_id) for r in found if r.id is not None} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_copies_of_copies_form_one_group(spark):
+    rng = random.Random(0)
+    texts = [[f"w{rng.randrange(5000)}" for _ in range(200)]]
+    while len(texts) < 800:
+        copy = list(rng.choice(texts))
+        for _ in range(rng.randint(3, 4)):
+            copy[rng.randrange(200)] = f"w{rng.randrange(5000)}"
+        texts.append(copy)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(rows, 3, 85).collect()} == {0}
+
+
 def test_union_find(spark):
     chain = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (50, 60), (7, 7), (None, 3)]
     roots = dict(component_roots(spark.createDataFrame(chain, "a bigint, b bigint")).collect())

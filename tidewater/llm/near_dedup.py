@@ -8,9 +8,11 @@
 3. Inside a bucket, every class is compared with one pivot: the class that shares most
    buckets with others, which is the text that the copies were made from.  A class that
    isn't close to the pivot can only be close to classes that differ from the pivot in
-   the same shingles, so those meet again by sketches of the differences.  The work
-   thus grows with the number of classes, not with the pairs inside a group.
-4. Each candidate link is confirmed on the full sets, and union-find forms the groups.
+   the same shingles, so those meet again by sketches of the differences.  Each
+   candidate link is confirmed on the full sets, and union-find forms the groups.
+4. Classes of one bucket that are still in different groups are compared too, unless
+   their differences from the pivot rule out a link (see ``_across``).  The groups are
+   thus those that all pairs inside the buckets would give.
 """
 
 from __future__ import annotations
@@ -159,6 +161,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     links = checked.where("linked").select("pivot", "class").union(again.where("linked").select("pivot", "class"))
 
     roots = component_roots(links.toDF("a", "b"), f"{folder}/components")
+    missing = save(spark, _compare(save(spark, _across(checked, roots), folder, "across"), sets, percent).where("linked"), folder, "missing")
+    roots = component_roots(roots.union(missing.select("pivot", "class")).toDF("a", "b"), f"{folder}/all-components")
     grouped = classes.select("set_a", "set_b", "n", "class").join(
         roots, classes["class"] == roots.node, "left").select("set_a", "set_b", "n", F.coalesce("root", "class").alias("component_id"))
     found = signed.drop("bands").join(grouped, ["set_a", "set_b", "n"], "left")
@@ -186,7 +190,7 @@ def _stars(buckets: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int, sketches: bool = False) -> DataFrame:
-    """Confirm pairs on their full sets; with ``sketches``, add the lowest hashes of the shingles in which they differ."""
+    """Confirm pairs on their full sets; with ``sketches``, add hashes of the shingles in which they differ."""
     left = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("p"))
     right = sets.select(F.col("id").alias("class"), F.col("shingles").alias("c"))
     both = pairs.join(right, "class").join(left, "pivot")
@@ -194,9 +198,36 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int, sketches: bool = F
     linked = 100 * common >= percent * (F.size("p") + F.size("c") - common)
     if not sketches:
         return both.select("pivot", "class", linked.alias("linked"))
-    differs = F.concat(F.array_except("c", "p"), F.array_except("p", "c"))
-    keys = F.transform(differs, lambda shingle: F.xxhash64("pivot", shingle))
-    return both.select("pivot", "class", linked.alias("linked"), F.slice(F.array_sort(keys), 1, SKETCH).alias("sketch"))
+    added, gone = (F.array_sort(F.transform(F.array_except(a, b), lambda shingle: F.xxhash64("pivot", shingle))) for a, b in ("cp", "pc"))
+    both = both.select("pivot", "class", linked.alias("linked"), F.size("c").alias("n"), F.size("p").alias("m"), F.concat(added, gone).alias("keys"))
+    most = F.floor(F.lit(100 - percent) * F.col("n") / max(percent, 1)) + 1
+    shared = F.floor((F.size("keys") + F.lit((100 - percent) / (100 + percent)) * (F.col("m") - F.col("n"))) / 2 - 1e-6)
+    few = F.least(most, F.size("keys") - shared).cast("int")
+    return both.select("pivot", "class", "linked", F.slice(F.array_sort("keys"), 1, SKETCH).alias("sketch"), few.alias("few"),
+                       F.slice("keys", 1, F.when(F.col("linked"), few).otherwise(most).cast("int")).alias("keys"))
+
+
+def _across(checked: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs of classes that were compared with the same pivot, are in different groups and may be close.
+
+    Let a and b be the sets of shingles in which two close classes of n and n' shingles
+    differ from a pivot of m shingles.  a and b differ in at most (1 - p) / p * n
+    shingles, p being the least overlap, so they share at least ``|a| - (1 - p) / p * n``.
+    If b isn't close to the pivot, they share more than ``(|a| + (1 - p) / (1 + p) * (m - n)) / 2``.
+    Sets that share s members meet in the first ``|a| - s + 1`` of any common order, so
+    ``keys`` holds only those, the shingles that the pivot lacks first, since they are
+    rare; the first ``few`` are enough where the other class isn't close to the pivot.
+    """
+    groups = roots.select(F.col("node").alias("class"), "root")
+    rows = checked.join(groups, "class", "left").select(
+        "class", "linked", F.coalesce("root", "class").alias("root"), "few", F.posexplode("keys").alias("at", "key"))
+    rows = rows.select("key", "class", "root", "linked", (F.col("at") < F.col("few")).alias("early"))
+    largest = rows.groupBy("key", "root").agg(F.count("*").alias("size")).groupBy("key").agg(
+        F.count("*").alias("groups"), F.max(F.struct("size", "root")).alias("top"))
+    rows = rows.join(largest.where("groups > 1").select("key", F.col("top.root").alias("largest")), "key")
+    others = rows.where("root <> largest").select("key", *[F.col(c).alias(f"other_{c}") for c in ("class", "root", "linked", "early")])
+    pairs = rows.join(others, "key").where("root <> other_root AND (linked OR other_linked OR early AND other_early)")
+    return pairs.select(F.least("class", "other_class").alias("pivot"), F.greatest("class", "other_class").alias("class")).distinct()
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
