@@ -40,11 +40,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once.
 
-    Documents without an id are only compared with each other, as whole texts.
+    Documents without an id, and different texts under one id, are told apart by a high
+    number made from id and text.
     """
-    kept = near_duplicates(docs).where("kept AND id IS NOT NULL").select(F.col("id").alias("doc_id")).distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"]))
+    digest = F.xxhash64("doc_id", "text")
+    shared = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    shared = save(spark, shared.where("low <> high").select("doc_id", F.lit(True).alias("_shared")), new_work_dir(spark, "shared-ids"), "ids")
+    number = F.when(F.col("doc_id").isNull() | F.col("_shared"), F.shiftrightunsigned(digest, 2) + F.lit(1 << 62)).otherwise(F.col("doc_id").cast("bigint"))
+    numbered = docs.join(shared, "doc_id", "left").withColumn("_number", number)
+    kept = near_duplicates(numbered, id_column="_number").where("kept").select(F.col("id").alias("_number")).distinct()
+    return numbered.join(kept, "_number", "left_semi").dropDuplicates(["_number"]).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

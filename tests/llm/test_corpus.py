@@ -164,3 +164,10 @@ def test_stages_keep_columns(spark, docs, tables):
     for name, stage in corpus_pipeline.STAGES[1:-1]:
         assert stage(spark, docs, tables).columns == docs.columns, name
     assert corpus_pipeline.keep_one_per_group(spark, docs, tables).where("doc_id < 12").count() == 1
+
+
+def test_one_per_group_loses_no_other_text(spark):
+    one, two, three = (" ".join(_words(seed, 40)) for seed in (100, 101, 102))
+    rows = [(1, one), (7, one), (7, two), (7, two), (None, one), (None, three), (None, three)]
+    found = corpus_pipeline.keep_one_per_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, one), (7, two), (None, three)], key=str)
