@@ -171,3 +171,11 @@ def test_one_per_group_loses_no_other_text(spark):
     rows = [(1, one), (7, one), (7, two), (7, two), (None, one), (None, three), (None, three)]
     found = corpus_pipeline.keep_one_per_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
     assert sorted(map(tuple, found), key=str) == sorted([(1, one), (7, two), (None, three)], key=str)
+
+
+def test_short_answers_drop_only_their_copies(spark, tmp_path):
+    passage = " ".join(_words(110, 12))
+    spark.createDataFrame([(1, "Paris"), (2, passage), (3, None), (4, "!?")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "We went to Paris in spring."), (2, "paris!"), (3, f"so {passage} then"), (4, None), (5, "?"), (6, "Paris " + "and more " * 20)]
+    found = corpus_pipeline.drop_benchmark_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path))
+    assert sorted(r.doc_id for r in found.collect()) == [1, 4, 5, 6]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -147,6 +148,26 @@ def _summary(found: DataFrame, hits: list[str], text_column: str) -> DataFrame:
         F.aggregate(pieces, F.lit(0).cast("bigint"), lambda a, x: a + x).alias("n_hit"), "hit_items", "hit_spans")
 
 
+def word_count(text_column: str = "text") -> F.Column:
+    """Number of words of a text as the windows count them."""
+    return F.size(F.regexp_extract_all(text_column, F.lit(_WORD.pattern), F.lit(0)))
+
+
+def mark_short_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, text_column: str = "text") -> DataFrame:
+    """Add ``short_item``: whether one item of fewer words than a window makes up most of the document."""
+    short = items.select("text").where("text IS NOT NULL").where(word_count() < window)
+    held = docs.sparkSession.sparkContext.broadcast(frozenset(_joined(_words(r["text"])) for r in short.toLocalIterator()))
+
+    def is_item(text: str | None) -> bool:
+        if not text or sum(1 for _ in islice(_WORD.finditer(text), 2 * window)) == 2 * window:
+            return False
+        words = _words(text)
+        return any(_joined(words[i:i + n]) in held.value
+                   for n in range(len(words) // 2 + 1, min(len(words), window - 1) + 1) for i in range(len(words) - n + 1))
+
+    return add_text_columns(docs, "short_item boolean", lambda texts: {"short_item": pa.array([is_item(t) for t in texts.to_pylist()], pa.bool_())}, text_column)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and items of the benchmark in every document, with a digest of the items."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
