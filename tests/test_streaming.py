@@ -178,6 +178,15 @@ def test_retried_append_batch_adds_its_rows_once(spark):
     assert rows_of(got, "item_id", "price") == [(None, None)] * 2 + [("a", 1)] * 4
 
 
+def test_second_job_appends_its_rows_too(spark, feed):
+    topic, url = file_topic(spark, feed, slices=2), stores.derby_url(new_work_dir(spark, "append-shared"))
+    first_root, second_root = new_work_dir(spark, "append-first"), new_work_dir(spark, "append-second")
+    once = stores.append_listings_job(spark, topic, first_root, url, max_per_trigger=1).count()
+    assert stores.append_listings_job(spark, topic, second_root, url, max_per_trigger=1).count() == 2 * once > 0
+    # A restart from either checkpoint finds nothing new.
+    assert stores.append_listings_job(spark, topic, first_root, url, max_per_trigger=1).count() == 2 * once
+
+
 def test_index_keeps_latest_document(spark, tables, feed):
     topic = file_topic(spark, feed, slices=3)
     docs = stores.index_listings_job(spark, topic, new_work_dir(spark, "idx"), max_per_trigger=1)

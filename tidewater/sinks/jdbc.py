@@ -9,6 +9,8 @@ replaces one that sorts lower.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +29,26 @@ def q(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def text(value: str) -> str:
+    """A text as it is written in a statement."""
+    return "'" + value.replace("'", "''") + "'"
+
+
+def stream_id(batch: DataFrame) -> str:
+    """Inside ``foreachBatch``: the id of the running stream, which its checkpoint keeps over restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
 def execute(spark: SparkSession, url: str, statements: list[str], properties: dict | None = None) -> None:
     """Run statements in one transaction on the database (rolled back on error)."""
     jvm = spark.sparkContext._jvm
-    props = jdbc_properties(url, properties)
-    if "driver" in props:
-        jvm.java.lang.Class.forName(props["driver"])
-    conn = jvm.java.sql.DriverManager.getConnection(url)
+    login = jvm.java.util.Properties()
+    for name, value in jdbc_properties(url, properties).items():
+        if name == "driver":
+            jvm.java.lang.Class.forName(value)
+        else:
+            login.setProperty(name, str(value))
+    conn = jvm.java.sql.DriverManager.getConnection(url, login)
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
@@ -67,15 +82,17 @@ def _sql_type(dt: T.DataType) -> str:
 
 
 def append_table(df: DataFrame, url: str, table: str, id_column: str = "id",
-                 properties: dict | None = None, batch_id: int | None = None) -> None:
+                 properties: dict | None = None, batch_id: int | None = None, writer: str = "") -> None:
     """Append rows, creating the table (with an auto-increment id key) if missing.
 
     An existing table's non-id columns must equal the rows' columns in count,
     names (ignoring case) and order; otherwise nothing is written and the call fails.
 
     With a ``batch_id`` the rows go through a staging table and enter the table in one
-    transaction that also records the id in ``<table>_BATCHES``; a batch whose id is
-    recorded is skipped, so a retried batch doesn't double its rows.
+    transaction that also records the writer and id in ``<table>_BATCHES``; a batch that is
+    recorded is skipped, so a retried batch doesn't double its rows.  Batch ids start at 0
+    in every stream, so streams that share a table need different ``writer`` names;
+    ``stream_id`` gives one that lasts as long as the stream's checkpoint.
     """
     spark = df.sparkSession
     existing = table_columns(spark, url, table, properties)
@@ -92,10 +109,11 @@ def append_table(df: DataFrame, url: str, table: str, id_column: str = "id",
     if batch_id is None:
         df.write.jdbc(url, q(table), "append", properties=props)
         return
-    done, stage = f"{table}_BATCHES", f"{table}_STAGE_{batch_id}"
+    done, stage = f"{table}_BATCHES", f"{table}_STAGE_{hashlib.sha256(f'{writer}/{batch_id}'.encode()).hexdigest()[:16]}"
     if table_columns(spark, url, done, properties) is None:
-        execute(spark, url, [f"CREATE TABLE {q(done)} ({q('batch_id')} BIGINT PRIMARY KEY)"], properties)
-    elif not read_table(spark, url, done, properties).where(F.col("batch_id") == batch_id).isEmpty():
+        execute(spark, url, [f"CREATE TABLE {q(done)} ({q('writer')} VARCHAR(200) NOT NULL, {q('batch_id')} BIGINT NOT NULL, "
+                             f"PRIMARY KEY ({q('writer')}, {q('batch_id')}))"], properties)
+    elif not read_table(spark, url, done, properties).where((F.col("writer") == writer) & (F.col("batch_id") == batch_id)).isEmpty():
         return
     cols = ", ".join(q(c) for c in (existing or [id_column, *df.columns]) if c.lower() != id_column.lower())
     if table_columns(spark, url, stage, properties) is None:
@@ -104,7 +122,7 @@ def append_table(df: DataFrame, url: str, table: str, id_column: str = "id",
         execute(spark, url, [f"DELETE FROM {q(stage)}"], properties)
     df.write.jdbc(url, q(stage), "append", properties=props)
     execute(spark, url, [f"INSERT INTO {q(table)} ({cols}) SELECT {cols} FROM {q(stage)}",
-                         f"INSERT INTO {q(done)} VALUES ({batch_id})", f"DROP TABLE {q(stage)}"], properties)
+                         f"INSERT INTO {q(done)} VALUES ({text(writer)}, {batch_id})", f"DROP TABLE {q(stage)}"], properties)
 
 
 def upsert(df: DataFrame, url: str, table: str, keys: list[str], order: list[str],
