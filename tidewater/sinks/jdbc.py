@@ -194,14 +194,6 @@ def merge_statement(table: str, stage: str, schema: T.StructType, keys: list[str
             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
 
 
-def mysql_upsert_statement(table: str, columns: list[str], update_columns: list[str]) -> str:
-    """The MySQL form of a keyed upsert, for a prepared batch insert."""
-    cols = ", ".join(f"`{c}`" for c in columns)
-    marks = ", ".join("?" for _ in columns)
-    sets = ", ".join(f"`{c}` = VALUES(`{c}`)" for c in update_columns)
-    return f"INSERT INTO `{table}` ({cols}) VALUES ({marks}) ON DUPLICATE KEY UPDATE {sets}"
-
-
 def read_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                partition_column: str | None = None) -> DataFrame:
     """A table as it is now, read in parallel ranges of ``partition_column`` where one is given."""
