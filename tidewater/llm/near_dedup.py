@@ -161,7 +161,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     links = checked.where("linked").select("pivot", "class").union(again.where("linked").select("pivot", "class"))
 
     roots = component_roots(links.toDF("a", "b"), f"{folder}/components")
-    missing = save(spark, _compare(save(spark, _across(checked, roots), folder, "across"), sets, percent).where("linked"), folder, "missing")
+    missing = _compare(save(spark, _across(checked, roots, percent), folder, "across"), sets, percent).where("linked")
+    missing = save(spark, missing, folder, "missing")
     roots = component_roots(roots.union(missing.select("pivot", "class")).toDF("a", "b"), f"{folder}/all-components")
     grouped = classes.select("set_a", "set_b", "n", "class").join(
         roots, classes["class"] == roots.node, "left").select("set_a", "set_b", "n", F.coalesce("root", "class").alias("component_id"))
@@ -204,10 +205,11 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int, sketches: bool = F
     shared = F.floor((F.size("keys") + F.lit((100 - percent) / (100 + percent)) * (F.col("m") - F.col("n"))) / 2 - 1e-6)
     few = F.least(most, F.size("keys") - shared).cast("int")
     return both.select("pivot", "class", "linked", F.slice(F.array_sort("keys"), 1, SKETCH).alias("sketch"), few.alias("few"),
+                       "n", F.size("keys").alias("apart"),
                        F.slice("keys", 1, F.when(F.col("linked"), few).otherwise(most).cast("int")).alias("keys"))
 
 
-def _across(checked: DataFrame, roots: DataFrame) -> DataFrame:
+def _across(checked: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """All pairs of classes that were compared with the same pivot, are in different groups and may be close.
 
     Let a and b be the sets of shingles in which two close classes of n and n' shingles
@@ -217,16 +219,23 @@ def _across(checked: DataFrame, roots: DataFrame) -> DataFrame:
     Sets that share s members meet in the first ``|a| - s + 1`` of any common order, so
     ``keys`` holds only those, the shingles that the pivot lacks first, since they are
     rare; the first ``few`` are enough where the other class isn't close to the pivot.
+
+    Once both classes are known, a and b must share at least half of what ``|a| + |b|``
+    exceeds ``(1 - p) / (1 + p) * (n + n')``.  At the first shingle they share, that many
+    must be left in both, counting it; pairs for which no key leaves enough can't be close.
     """
     groups = roots.select(F.col("node").alias("class"), "root")
     rows = checked.join(groups, "class", "left").select(
-        "class", "linked", F.coalesce("root", "class").alias("root"), "few", F.posexplode("keys").alias("at", "key"))
-    rows = rows.select("key", "class", "root", "linked", (F.col("at") < F.col("few")).alias("early"))
+        "class", "linked", F.coalesce("root", "class").alias("root"), "few", "n", "apart", F.posexplode("keys").alias("at", "key"))
+    rows = rows.select("key", "class", "root", "linked", (F.col("at") < F.col("few")).alias("early"),
+                       (F.col("apart") - F.col("at")).alias("left"),
+                       (F.col("apart") - F.lit((100 - percent) / (100 + percent)) * F.col("n")).alias("excess"))
     largest = rows.groupBy("key", "root").agg(F.count("*").alias("size")).groupBy("key").agg(
         F.count("*").alias("groups"), F.max(F.struct("size", "root")).alias("top"))
     rows = rows.join(largest.where("groups > 1").select("key", F.col("top.root").alias("largest")), "key")
-    others = rows.where("root <> largest").select("key", *[F.col(c).alias(f"other_{c}") for c in ("class", "root", "linked", "early")])
-    pairs = rows.join(others, "key").where("root <> other_root AND (linked OR other_linked OR early AND other_early)")
+    others = rows.where("root <> largest").select("key", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c not in ("key", "largest")])
+    enough = 2 * F.least("left", "other_left") >= F.col("excess") + F.col("other_excess") - 1e-6
+    pairs = rows.join(others, "key").where("root <> other_root AND (linked OR other_linked OR early AND other_early)").where(enough)
     return pairs.select(F.least("class", "other_class").alias("pivot"), F.greatest("class", "other_class").alias("class")).distinct()
 
 
