@@ -155,7 +155,7 @@ def replace_in_index(results: DataFrame, changed: DataFrame, database: Database,
     pairs = documents.select("doc_id", GROUP)
     database.create(pairs, known, f"{GROUP} {HASH_TYPE}", (GROUP,))
     before = read_table(spark, database.url, known, database.properties).join(changed.select(GROUP), GROUP, "left_semi")
-    gone = before.select("doc_id").distinct().join(pairs, "doc_id", "left_anti")
+    gone = before.select("doc_id").distinct().join(pairs, "doc_id", "left_anti").withColumn("written_at", F.lit(now))
     write_index_batch(documents.drop(GROUP).withColumn("written_at", F.lit(now)), id_column="doc_id", version=["written_at"],
                       batch_id=batch_id, drop=("written_at",), gone=gone, writer=writer, **index)
     replace_in_table(pairs, changed, database, known)

@@ -9,6 +9,7 @@ position never runs ahead of written data.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tidewater.operators.offsets import ledger_rows
 from tidewater.sinks.files import (start_console_sink, start_file_sink, start_foreach_batch,
                                    start_topic_sink, write_batch_folder, write_topic_batch)
 from tidewater.sources.topic import Topic, read_topic_stream
-from tidewater.spec import LINEAGE, JobSpec, SinkSpec, parse_schema
+from tidewater.spec import LINEAGE, InputSpec, JobSpec, SinkSpec, parse_schema
 from tidewater.streaming.control import checkpoint_location, run_to_end, start, trigger_for
 from tidewater.udfs import expand_json_result
 
@@ -45,6 +46,15 @@ class JobRun:
                 q.stop()
 
 
+def start_positions(spark: SparkSession, settings: InputSpec) -> DataFrame | None:
+    """The start offset of each partition that the input settings name; None to read from the earliest."""
+    if settings.starting_offsets == "earliest":
+        return None
+    offsets = json.loads(settings.starting_offsets)
+    rows = [(topic, int(partition), offset) for topic, parts in offsets.items() for partition, offset in parts.items()]
+    return spark.createDataFrame(rows, "topic string, partition int, start_offset bigint")
+
+
 def decode_stream(stream: DataFrame, spec: JobSpec) -> tuple[DataFrame, DataFrame | None]:
     """(good rows with lineage and timestamp, bad messages) of the job's input."""
     keep = [*LINEAGE, "timestamp"]
@@ -54,9 +64,8 @@ def decode_stream(stream: DataFrame, spec: JobSpec) -> tuple[DataFrame, DataFram
     return decode_json(stream, schema, keep), with_parsed(stream, schema).where(F.col(BAD)).select(*LINEAGE, "timestamp", "value")
 
 
-def transform(good: DataFrame, spec: JobSpec) -> DataFrame:
-    """Register functions and side tables, then run the SQL step (or pass rows through)."""
-    spark = good.sparkSession
+def register_names(spark: SparkSession, spec: JobSpec) -> None:
+    """Make the job's functions and side tables known to its SQL step."""
     for fn in spec.functions:
         if isinstance(fn.func, str):
             spark.sql(fn.func)
@@ -65,10 +74,15 @@ def transform(good: DataFrame, spec: JobSpec) -> DataFrame:
                 spark.udf.register(fn.name, fn.func)
     for alias, side in spec.side_tables.items():
         side.createOrReplaceTempView(alias)
+
+
+def transform(good: DataFrame, spec: JobSpec) -> DataFrame:
+    """Register functions and side tables, then run the SQL step (or pass rows through)."""
+    register_names(good.sparkSession, spec)
     if not spec.sql:
         return good
     good.createOrReplaceTempView(spec.stream_view)
-    result = spark.sql(spec.sql)
+    result = good.sparkSession.sql(spec.sql)
     for fn in spec.functions:
         if fn.nest and fn.result_schema:
             result = expand_json_result(result, fn.name, fn.result_schema, fn.nest)
@@ -114,13 +128,20 @@ def _start_sink(result: DataFrame, sink: SinkSpec, checkpoint: str, trigger: dic
 def start_job(spark: SparkSession, spec: JobSpec, topic: Topic, root: str, *,
               starting: DataFrame | None = None, max_per_trigger: int | None = None,
               dead_letter_topic: Topic | None = None, ledger_path: str | None = None) -> JobRun:
-    """Start every query of the job and return their handles without waiting."""
+    """Start every query of the job and return their handles without waiting.
+
+    Start offsets, rate limit and watermark come from the input settings; ``starting`` and
+    ``max_per_trigger`` go before them.
+    """
     if not spec.sinks:
         raise ValueError("a job needs at least one sink")
     trigger = trigger_for(spec.frequency)
     run = JobRun(spec, root)
-    stream = read_topic_stream(spark, topic, starting, max_per_trigger)
+    starting = start_positions(spark, spec.input) if starting is None else starting
+    stream = read_topic_stream(spark, topic, starting, max_per_trigger or spec.input.max_offsets_per_trigger or None)
     good, bad = decode_stream(stream, spec)
+    if spec.input.watermark:
+        good = good.withWatermark(*spec.input.watermark)
 
     if dead_letter_topic is not None and bad is not None:
         run.queries.append(start_topic_sink(
