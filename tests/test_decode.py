@@ -182,3 +182,32 @@ def test_decode_is_the_same_on_a_stream(spark, tables):
 def test_each_message_is_parsed_once(spark, tables):
     plan = listings.decode_listings(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+NUMBER_TEXTS = ["1.50", "1e3", "12800.0", "-0", "-0.10E+2", "7", "0", "-5", "123456789012345678901234567890", "true"]
+
+
+def test_numbers_read_as_text_are_kept_as_written(spark):
+    """Made-up messages; texts that look like members with numbers stay as they are too."""
+    quoted = r'x \"a\": 1.50, it' + "'" + r's 2.0]'
+    rows = [(n, f'{{"fetch_time": 12, "title": "{quoted}", "model": {n} , "shop_id":{n}, "item_id": {{"a": [{n}, "3.10"]}}}}') for n in NUMBER_TEXTS]
+    df = spark.createDataFrame([("t", 0, i, n, v) for i, (n, v) in enumerate(rows)],
+                               "topic string, partition int, offset long, number string, value string")
+    title = quoted.replace("\\", "")
+    lenient = dec.decode_json(df, LISTING_SCHEMA, keep=["number"]).collect()
+    assert len(lenient) == len(rows)
+    assert all((r.model, r.shop_id, r.title, r.fetch_time) == (r.number, r.number, title, 12) for r in lenient)
+    assert all(r.item_id == f'{{"a":[{r.number},"3.10"]}}' for r in lenient)
+    strict = dec.decode_json_coerce(df, LISTING_SCHEMA).collect()
+    assert all((r.ok, r.model, r.title, r.item_id) == (True, NUMBER_TEXTS[r.offset], title, None) for r in strict)
+    maps = df.select("number", dec.strict_object_map(F.col("value")).alias("m")).collect()
+    assert all((r.m["model"], r.m["title"]) == (r.number, title) for r in maps)
+
+
+def test_fractions_do_not_make_bad_messages_good(spark):
+    bad = ['{"fetch_time": 1.5}', '{"fetch_time": 1e3}', '{"model": 01.5}', '{"model": 1.}', '{"model": 1.5.5}', '{1.5: 2}',
+           '{"model": x1.5}', '{"model": 1.5', '[1.5]', '1.5']
+    df = spark.createDataFrame([(v,) for v in bad], "value string")
+    assert dec.decode_json(df, LISTING_SCHEMA).count() == 0
+    quoted_keys = df.where("value NOT LIKE '%fetch_time%'").select(dec.strict_object_map(F.col("value")).alias("m"))
+    assert quoted_keys.where("m IS NOT NULL").count() == 0

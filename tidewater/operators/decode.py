@@ -23,11 +23,55 @@ BAD = "_bad"
 INPUT_SCHEMA_MISMATCH = "INPUT_SCHEMA_MISMATCH"
 
 
+# ``from_json`` rewrites numbers that it reads as text (1.50 as 1.5, 1e3 as 1000.0, -0 as 0).  They
+# are therefore put in quotes between two marks before the parse, and both go away after it.  The
+# mark is a code point that Unicode reserves for such internal use.
+_MARK = "\ufdd0"
+_MAY_REWRITE = r"[:,\[]\s*-?(0|[1-9][0-9]*+)([.eE]|(?<=-0)\s*[,}\]])"
+_NUMBER_TO_KEEP = (
+    r"""\G((?:[^"'0-9-]|"(?:[^"\\]|\\[\s\S])*+"|'(?:[^'\\]|\\[\s\S])*+'|-?(?:0|[1-9][0-9]*+)(?<!-0)(?![0-9.eE]))*+)"""
+    r"""(-?(?:0|[1-9][0-9]*+)(?:(?:\.[0-9]++)?[eE][+-]?[0-9]++|\.[0-9]++|(?<=-0)))(?=\s*[,}\]])""")
+
+
+def _quote_numbers(value: Column) -> Column:
+    """The JSON text with every number that a parse to text would rewrite marked and in quotes."""
+    return F.when(value.rlike(_MAY_REWRITE), F.regexp_replace(value, _NUMBER_TO_KEEP, f'$1"{_MARK}$2{_MARK}"')).otherwise(value)
+
+
+def _unquote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_MARK}([^"{_MARK}]*){_MARK}"?', "$1")
+
+
+def _unquote_leaves(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType):
+        return _unquote_numbers(value)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda v: _unquote_leaves(v, kind.elementType))
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_unquote_leaves(value[f.name], f.dataType).alias(f.name) for f in kind]))
+    return value
+
+
+def _reads_numbers_as_text_or_integers(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_reads_numbers_as_text_or_integers(f.dataType) for f in kind)
+    if isinstance(kind, T.ArrayType):
+        return _reads_numbers_as_text_or_integers(kind.elementType)
+    return isinstance(kind, (T.StringType, T.IntegralType, T.BooleanType))
+
+
 def parse_json_column(value: Column, schema: T.StructType) -> Column:
-    """``from_json`` in permissive mode with a corrupt-record field appended."""
+    """``from_json`` in permissive mode with a corrupt-record field appended.
+
+    Text fields keep numbers as the message writes them, unless the schema also declares
+    fractional numbers, times or maps: then text fields show them as Spark does.
+    """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    return F.from_json(value, with_corrupt, {"mode": "PERMISSIVE",
-                                             "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    if not _reads_numbers_as_text_or_integers(schema):
+        return F.from_json(value, with_corrupt, options)
+    parsed = F.array(F.from_json(_quote_numbers(value), with_corrupt, options))
+    return F.get(F.transform(parsed, lambda m: F.when(value.rlike(_MAY_REWRITE), _unquote_leaves(m, with_corrupt)).otherwise(m)), 0)
 
 
 def with_parsed(df: DataFrame, schema: T.StructType, value: str = "value") -> DataFrame:
@@ -97,14 +141,15 @@ def strict_object_map(value: Column) -> Column:
     clean-up of repeated keys only runs for the rare objects that have them.
     """
     whole = _is_one_value(value)
-    parsed = F.from_json(value, T.MapType(T.StringType(), T.StringType()),
+    parsed = F.from_json(_quote_numbers(value), T.MapType(T.StringType(), T.StringType()),
                          {"allowSingleQuotes": "false"})
     keys = F.map_keys(parsed)
     entries = F.map_entries(parsed)
     last_wins = F.map_from_entries(F.filter(entries, lambda e, i: ~F.exists(
         F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"])))
     deduped = F.when(F.size(F.array_distinct(keys)) == F.size(keys), parsed).otherwise(last_wins)
-    return F.when(whole & parsed.isNotNull(), deduped)
+    exact = F.when(value.rlike(_MAY_REWRITE), F.transform_values(deduped, lambda _, v: _unquote_numbers(v))).otherwise(deduped)
+    return F.when(whole & parsed.isNotNull(), exact)
 
 
 def strict_object_keys(value: Column) -> Column:
@@ -114,12 +159,13 @@ def strict_object_keys(value: Column) -> Column:
 
 def strict_json_variant(value: Column) -> Column:
     """The message as a variant when it is a strict JSON object with no repeated
-    key (double quotes, no trailing text); null otherwise.
+    key (double quotes, no trailing text); null otherwise.  Numbers with a fraction
+    or exponent are marked texts, see ``_unquote_numbers``.
 
     The text is parsed inside brackets, so trailing text makes the parse fail,
     and the array must hold exactly one element that starts with '{'.
     """
-    wrapped_text = F.concat(F.lit("["), value, F.lit("]"))
+    wrapped_text = F.concat(F.lit("["), _quote_numbers(value), F.lit("]"))
     wrapped = F.try_parse_json(wrapped_text)
     single = _is_one_value(value)
     is_object = value.rlike(r"^\s*\{")
@@ -143,6 +189,7 @@ def _coerce_leaf(text: Column, as_string: Column, field: T.StructField) -> Colum
         target = field.dataType.simpleString()
         return (F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast(target))
                  .when((first == '"') & as_string.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(as_string).try_cast(target)))
+    as_string = F.when(F.contains(as_string, F.lit(_MARK)), _unquote_numbers(as_string)).otherwise(as_string)
     if isinstance(field.dataType, T.StringType):
         return (F.when(first == '"', as_string)
                  .when(first.isin("{", "[") | (text == "null"), F.lit(None).cast("string"))
