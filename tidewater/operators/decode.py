@@ -132,29 +132,37 @@ def _is_one_value(value: Column) -> Column:
     return (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1) & in_object
 
 
-def strict_object_map(value: Column) -> Column:
-    """``map<string,string>`` of a strict JSON object, else null.
+def _strict_object(value: Column, text: Column) -> Column:
+    """``text`` as a map if ``value``, which it was made from, is a strict JSON object; else null.
 
-    Strict means double-quoted names and strings and nothing after the closing
-    brace.  A repeated key keeps its last value.  Strings lose their quotes;
-    numbers, booleans, objects and arrays keep their JSON text.  The quadratic
-    clean-up of repeated keys only runs for the rare objects that have them.
+    The quadratic clean-up of repeated keys only runs for the rare objects that have them.
     """
     whole = _is_one_value(value)
-    parsed = F.from_json(_quote_numbers(value), T.MapType(T.StringType(), T.StringType()),
+    parsed = F.from_json(text, T.MapType(T.StringType(), T.StringType()),
                          {"allowSingleQuotes": "false"})
     keys = F.map_keys(parsed)
     entries = F.map_entries(parsed)
     last_wins = F.map_from_entries(F.filter(entries, lambda e, i: ~F.exists(
         F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"])))
     deduped = F.when(F.size(F.array_distinct(keys)) == F.size(keys), parsed).otherwise(last_wins)
-    exact = F.when(value.rlike(_MAY_REWRITE), F.transform_values(deduped, lambda _, v: _unquote_numbers(v))).otherwise(deduped)
-    return F.when(whole & parsed.isNotNull(), exact)
+    return F.when(whole & parsed.isNotNull(), deduped)
+
+
+def strict_object_map(value: Column) -> Column:
+    """``map<string,string>`` of a strict JSON object, else null.
+
+    Strict means double-quoted names and strings and nothing after the closing
+    brace.  A repeated key keeps its last value.  Strings lose their quotes;
+    numbers, booleans, objects and arrays keep their JSON text.  Only messages that
+    hold a number which the parse would rewrite take the longer way.
+    """
+    exact = F.transform_values(_strict_object(value, _quote_numbers(value)), lambda _, v: _unquote_numbers(v))
+    return F.when(value.rlike(_MAY_REWRITE), exact).otherwise(_strict_object(value, value))
 
 
 def strict_object_keys(value: Column) -> Column:
     """Distinct top-level keys of a strict JSON object, else null."""
-    return F.map_keys(strict_object_map(value))
+    return F.map_keys(_strict_object(value, value))
 
 
 def strict_json_variant(value: Column) -> Column:
