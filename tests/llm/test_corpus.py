@@ -179,3 +179,13 @@ def test_short_answers_drop_only_their_copies(spark, tmp_path):
     rows = [(1, "We went to Paris in spring."), (2, "paris!"), (3, f"so {passage} then"), (4, None), (5, "?"), (6, "Paris " + "and more " * 20)]
     found = corpus_pipeline.drop_benchmark_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path))
     assert sorted(r.doc_id for r in found.collect()) == [1, 4, 5, 6]
+
+
+def test_letters_of_every_plane_are_words(spark):
+    """Languages of made-up words, one of them in letters beyond 16 bits; a column has a name the library uses."""
+    rows = [(i, text, lang, i) for i, (text, lang) in enumerate([("𠮷𠮷 𠮷野", "ja"), ("some plain words", "en")] * 5)]
+    rows += [(100, "𠮷𠮷", None, 1), (101, "plain", None, 1), (102, "12 😀 ?!", None, 1), (103, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, __text long")
+    model = language.learn_languages(docs.where("lang IS NOT NULL"))
+    found = {r.doc_id: r.lang_pred for r in language.identify_language(docs, model).collect()}
+    assert [found[i] for i in (100, 101, 102, 103)] == ["ja", "en", "und", "und"]

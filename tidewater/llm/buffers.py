@@ -68,11 +68,11 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return row(_BASE), row(pow(_BASE, -1, 1 << 64))
 
 
-_SYMBOLS = mix(np.arange(1, (1 << 16) + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+_SYMBOLS = mix(np.arange(1, (1 << 18) + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
 class Stretches:
-    """Hashes of any stretch ``[start, end)`` of a sequence of symbols below 65,536."""
+    """Hashes of any stretch ``[start, end)`` of a sequence of symbols below 262,144."""
 
     def __init__(self, symbols: np.ndarray):
         room = 1 << max(int(len(symbols)).bit_length(), 20)
@@ -131,6 +131,8 @@ def add_text_columns(docs: DataFrame, fields: str, compute: Callable[[pa.Array],
     taken = {f.name.lower() for f in new}
     kept = [f for f in docs.schema if f.name.lower() not in taken]
     source = "__text"
+    while source in {f.name.lower() for f in docs.schema}:
+        source += "_"
     inputs = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{text_column}`").alias(source))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

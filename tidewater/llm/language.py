@@ -25,11 +25,15 @@ GRAMS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
 
 
+LAST_LETTER = 0x3FFFF
+"""No letter lies beyond this code point."""
+
+
 @lru_cache(maxsize=1)
 def _characters() -> tuple[np.ndarray, np.ndarray]:
-    """For 16-bit code points: is it a letter, and its lower-case form where that is one character."""
-    chars = [chr(i) for i in range(1 << 16)]
-    return np.array([c.isalpha() for c in chars]), np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in chars], np.uint16)
+    """For each code point: is it a letter, and its lower-case form where that is one character."""
+    chars = [chr(i) for i in range(LAST_LETTER + 1)]
+    return np.array([c.isalpha() for c in chars]), np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in chars], np.uint32)
 
 
 def letter_words(texts: pa.Array) -> tuple[Stretches, np.ndarray, np.ndarray, np.ndarray]:
@@ -38,7 +42,7 @@ def letter_words(texts: pa.Array) -> tuple[Stretches, np.ndarray, np.ndarray, np
     data, offsets = text_bytes(texts)
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), "<u4")
     offsets = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
-    points = np.minimum(points, 0xFFFF).astype(np.uint16)
+    points = np.minimum(points, LAST_LETTER)
     starts, ends, counts = word_spans(letter[points], offsets)
     return Stretches(lower[points]), starts, ends, counts
 
