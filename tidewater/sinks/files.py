@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.sources.topic import Topic
+from tidewater.operators.ranking import row_number_per_group
+from tidewater.sources.topic import Topic, read_topic
 from tidewater.streaming.control import start, validate_output_mode
 
 # A file topic's offsets: batch id in the high bits, then the writing task and the
@@ -76,6 +77,30 @@ def write_topic_batch(df: DataFrame, topic: Topic, batch_id: int, value: str = "
     msgs.write.mode("overwrite").parquet(_slice(topic.location, batch_id, writer))
 
 
+def append_to_live_topic(df: DataFrame, topic: Topic, order: list[str], batch_id: int, writer: str) -> None:
+    """Publish rows to a topic that others write and read too, each at its partition's next offset.
+
+    ``order`` names columns that tell all rows apart.  On a file topic the rows are spread over
+    the partitions it has, and a retried batch gives every row its former place.
+    """
+    if topic.kind == "kafka":
+        write_topic_batch(df, topic, batch_id, headers=tuple(order))
+        return
+    own = _slice(topic.location, batch_id, writer)
+    others = read_topic(df.sparkSession, topic).where(~F.contains(F.input_file_name(), F.lit(own.rsplit("/", 1)[1])))
+    last = {r["partition"]: r["last"] for r in others.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
+    if not last:
+        raise ValueError(f"topic {topic.name} has no partition yet")
+    partitions = F.array(*[F.lit(p).cast("int") for p in sorted(last)])
+    placed = df.select("value", *order).withColumn(
+        "_to", F.get(partitions, F.pmod(F.xxhash64(*order), F.lit(len(last))).cast("int")))
+    numbered = row_number_per_group(placed, ["_to"], [F.col(c) for c in order], "_place")
+    ends = F.create_map(*[F.lit(x).cast(kind) for pair in sorted(last.items()) for x, kind in zip(pair, ("int", "bigint"))])
+    numbered.select(F.lit(topic.name).alias("topic"), F.col("_to").alias("partition"),
+                    (ends[F.col("_to")] + F.col("_place")).alias("offset"), F.current_timestamp().alias("timestamp"),
+                    F.lit(None).cast("string").alias("key"), "value").write.mode("overwrite").parquet(own)
+
+
 def _kafka_headers(headers: tuple[str, ...]):
     return F.array(*[F.struct(F.lit(h).alias("key"), F.col(h).cast("string").cast("binary").alias("value"))
                      for h in headers])
