@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.decode import BAD, decode_json, with_parsed
 from tidewater.session import new_work_dir
-from tidewater.sinks.files import read_batch_folders, write_batch_folder
+from tidewater.sinks.current import Database, count_batch
+from tidewater.sinks.files import write_batch_folder
+from tidewater.sinks.jdbc import q as quoted, stream_id
 from tidewater.sources.topic import Topic, read_topic_stream
 from tidewater.spec import (LINEAGE, LISTING_FIELDS, LISTING_SCHEMA, LISTING_SCHEMA_NOTATION,
                             ORDER_SCHEMA_NOTATION, InputSpec, JobSpec, SinkSpec)
@@ -171,36 +173,31 @@ def listing_ingest_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ run counters
 
-def run_status_job(spark: SparkSession, topic: Topic, root: str, max_per_trigger: int | None = None) -> str:
-    """Count total, finished and error messages of each micro-batch under the run key.
+def run_status_job(spark: SparkSession, topic: Topic, root: str, max_per_trigger: int | None = None) -> Database:
+    """Count total, finished and error messages under the run key, in a status row that every batch updates.
 
-    Each batch's counts land in their own batch folder (replaced on a retry), and
-    the status row is their sum, so it never depends on how batches were cut.
+    A retried batch counts once, so the row never depends on how batches were cut.  Returns
+    the database that holds it.
     """
+    from tidewater.plans.stores import derby_url
+
     spec = listing_spec([SinkSpec("none", "foreach", {"write": lambda b, i: None})])
-    out = f"{root}/status"
+    status = Database(derby_url(root))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed(batch, LISTING_SCHEMA)
-        row = parsed.agg(F.count(F.lit(1)).alias("total"), F.count_if(~F.col(BAD)).alias("finished"),
-                         F.count_if(F.col(BAD)).alias("error"))
-        row = row.select(F.lit(spec.run_key).alias("run_key"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-                         "total", "finished", "error")
-        row.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
+        row = with_parsed(batch, LISTING_SCHEMA).agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col(BAD)).alias("error")).first()
+        count_batch(batch.sparkSession, status, spec.run_key, stream_id(batch), batch_id, row["total"] - row["error"], row["error"])
 
     stream = read_topic_stream(spark, topic, max_per_trigger=max_per_trigger)
     q = (stream.writeStream.foreachBatch(count)
                .option("checkpointLocation", checkpoint_location(root, spec.job_name, spec.version, "status"))
                .trigger(**trigger_for(0)).start())
     run_to_end([q])
-    return out
+    return status
 
 
-def status_rows(spark: SparkSession, status_dir: str) -> DataFrame:
-    per_batch = read_batch_folders(spark, status_dir)
-    return per_batch.groupBy("run_key").agg(
-        F.sum("total").cast("bigint").alias("total"), F.sum("finished").cast("bigint").alias("finished"),
-        F.sum("error").cast("bigint").alias("error"))
+def status_rows(spark: SparkSession, status: Database) -> DataFrame:
+    return status.read(spark, quoted("RUN_STATUS")).select("run_key", "total", "finished", "error")
 
 
 def run_status_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
