@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import save
-from tidewater.llm.decontaminate import WINDOW, mark_benchmark_passages, mark_short_items, word_count
+from tidewater.llm.decontaminate import mark_benchmark_passages
 from tidewater.llm.language import UNKNOWN, identify_language, learn_languages
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.personal_data import find_personal_data, generalise
@@ -55,8 +55,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark question or answer, or little else than a shorter one."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    marked = mark_benchmark_passages(_packed(docs), benchmark.where(word_count() >= WINDOW)).where("n_hit = 0")
-    return _unpacked(mark_short_items(marked, benchmark).where("NOT short_item"), docs.columns)
+    marked = mark_benchmark_passages(_packed(docs), benchmark, short_apart=True)
+    return _unpacked(marked.where("n_hit = 0 AND NOT short_item"), docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -181,6 +181,12 @@ def test_short_answers_drop_only_their_copies(spark, tmp_path):
     assert sorted(r.doc_id for r in found.collect()) == [1, 4, 5, 6]
 
 
+def test_benchmark_copies_take_one_pass(spark, docs, tmp_path):
+    spark.createDataFrame([(1, "new"), (2, " ".join(_words(2, 30)))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_letters_of_every_plane_are_words(spark):
     """Languages of made-up words, one of them in letters beyond 16 bits; a column has a name the library uses."""
     rows = [(i, text, lang, i) for i, (text, lang) in enumerate([("𠮷𠮷 𠮷野", "ja"), ("some plain words", "en")] * 5)]

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +82,7 @@ def _places(text: str, ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
 
 
 def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_column: str = "text",
-                            item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+                            item_column: str = "item_id", item_text_column: str = "text", short_apart: bool = False) -> DataFrame:
     """Add what each document shares with the benchmark.
 
     New columns: ``n_words``; ``n_hit``, words inside any shared window; ``hit_items``,
@@ -90,9 +90,18 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     passages.  An item of fewer words than a window is one window; an item or document
     without words matches nothing.  Items without an id still mark words but aren't
     listed; items that share an id count once.  Every input row stays, repeated or not.
+
+    With ``short_apart``, items of fewer words than a window mark nothing.  Instead the new
+    column ``short_item`` tells whether one of them makes up most of the document.  Both
+    are found in one pass over the texts.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).where("text IS NOT NULL")
+    short = None
+    if short_apart:
+        few = items.where(word_count() < window).select("text")
+        short = spark.sparkContext.broadcast(frozenset(_joined(_words(r["text"])) for r in few.toLocalIterator()))
+        items = items.where(word_count() >= window)
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     folder = new_work_dir(spark, "decontaminate") if blocks > 1 else None
@@ -100,33 +109,42 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         held = tuple((r["item"], r["text"]) for r in part.sort("item", "text").toLocalIterator())
-        found = _mark(found if block else docs, held, window, text_column, f"{block}")
+        found = _mark(found if block else docs, held, window, text_column, f"{block}", None if block else short)
         if blocks > 1:
             found = save(spark, found, folder, f"scan-{block}")
     hits = [f"hits_{block}" for block in range(blocks)]
     return _summary(found, hits, text_column) if blocks > 1 else found.select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_hit", "hit_items", "hit_spans")],
+        *[F.col(f"`{c}`") for c in found.columns if c not in ("hits_0", "n_words", "n_hit", "hit_items", "hit_spans")],
         F.col("hits_0.*"))
 
 
 _HITS = "struct<n_words: bigint, n_hit: bigint, hit_items: array<string>, hit_spans: array<struct<begin: bigint, end: bigint>>>"
 
 
-def _mark(docs: DataFrame, items: tuple, window: int, text_column: str, name: str) -> DataFrame:
+def _is_short_item(words: list[bytes], short: frozenset[str], window: int) -> bool:
+    """Whether one of the short items makes up more than half of a text's words."""
+    return len(words) < 2 * window and any(
+        _joined(words[i:i + n]) in short
+        for n in range(len(words) // 2 + 1, min(len(words), window - 1) + 1) for i in range(len(words) - n + 1))
+
+
+def _mark(docs: DataFrame, items: tuple, window: int, text_column: str, name: str, short: Broadcast | None = None) -> DataFrame:
     kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("hit_items", pa.list_(pa.string())),
                       ("hit_spans", pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))])
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        automaton, out = _automaton(items, window), []
+        automaton, out, alone = _automaton(items, window), [], []
         for text in texts.to_pylist():
             words = _words(text)
             ranges, holders = _scan(_joined(words), automaton) if len(automaton) and words else ([], set())
             ranges = _merge(ranges)
             out.append({"n_words": len(words), "n_hit": sum(e - b for b, e in ranges), "hit_items": sorted(holders - {None}),
                         "hit_spans": _places(text, ranges) if ranges else []})
-        return {f"hits_{name}": pa.array(out, kind)}
+            alone.append(short is not None and _is_short_item(words, short.value, window))
+        return {f"hits_{name}": pa.array(out, kind), "short_item": pa.array(alone, pa.bool_())}
 
-    return add_text_columns(docs, f"hits_{name} {_HITS}", compute, text_column)
+    fields = f"hits_{name} {_HITS}" + (", short_item boolean" if short else "")
+    return add_text_columns(docs, fields, compute, text_column)
 
 
 def _summary(found: DataFrame, hits: list[str], text_column: str) -> DataFrame:
@@ -153,21 +171,6 @@ def word_count(text_column: str = "text") -> F.Column:
     return F.size(F.regexp_extract_all(text_column, F.lit(_WORD.pattern), F.lit(0)))
 
 
-def mark_short_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, text_column: str = "text") -> DataFrame:
-    """Add ``short_item``: whether one item of fewer words than a window makes up most of the document."""
-    short = items.select("text").where("text IS NOT NULL").where(word_count() < window)
-    held = docs.sparkSession.sparkContext.broadcast(frozenset(_joined(_words(r["text"])) for r in short.toLocalIterator()))
-
-    def is_item(text: str | None) -> bool:
-        if not text or sum(1 for _ in islice(_WORD.finditer(text), 2 * window)) == 2 * window:
-            return False
-        words = _words(text)
-        return any(_joined(words[i:i + n]) in held.value
-                   for n in range(len(words) // 2 + 1, min(len(words), window - 1) + 1) for i in range(len(words) - n + 1))
-
-    return add_text_columns(docs, "short_item boolean", lambda texts: {"short_item": pa.array([is_item(t) for t in texts.to_pylist()], pa.bool_())}, text_column)
-
-
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and items of the benchmark in every document, with a digest of the items."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
