@@ -17,7 +17,7 @@ from tidewater.plans import listings, stateful, stores, streams
 from tidewater.plans.pricing_stream import dedup_listings_job
 from tidewater.session import local_path, new_work_dir
 from tidewater.sinks import jdbc
-from tidewater.sources.topic import Topic
+from tidewater.sources.topic import Topic, read_topic, read_topic_stream
 from tidewater.spec import LINEAGE, SinkSpec
 from tidewater.streaming.job import read_ledger, start_job
 
@@ -306,3 +306,13 @@ def test_archive_day_folders_and_restart_archives_once(spark, tables):
     folders = {os.path.basename(p) for p in glob.glob(os.path.join(local_path(out), "data_part_*"))}
     days = {r["d"] for r in want.select(F.date_format("timestamp", "yyyyMMdd").alias("d")).distinct().collect()}
     assert folders == {f"data_part_{d}" for d in days}
+
+
+def test_start_positions_are_read_once(spark, feed):
+    topic = file_topic(spark, feed, slices=2)
+    starting = spark.createDataFrame([("crawl.price.listing", 0, 5), ("crawl.price.listing", 1, -2), ("another", 2, 10**9), (None, 2, 7)],
+                                     "topic string, partition int, start_offset bigint")
+    stream = read_topic_stream(spark, topic, starting)
+    assert "Join" not in stream._jdf.queryExecution().analyzed().toString()
+    want = feed.where("partition <> 0 OR offset >= 5 OR topic <> 'crawl.price.listing'")
+    assert rows_of(read_topic(spark, topic, starting), *LINEAGE) == rows_of(want, *LINEAGE)
