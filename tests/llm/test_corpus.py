@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -123,9 +126,77 @@ def test_toxicity(spark):
     assert (scores[:3] >= 0.7).all() and (scores[3:] < 0.7).all()
 
 
-def test_quality_model():
-    model = quality.kneser_ney(np.bincount(np.random.default_rng(1).integers(0, 5000, 9000), minlength=64 ** 4)).astype(float)
-    assert np.allclose(np.exp(model.reshape(-1, 64)).sum(axis=1), 1, atol=0.01)
+def test_quality_model(spark):
+    texts = spark.createDataFrame([(" ".join(_words(i % 7, 60)),) for i in range(20)], "text string")
+    words = np.unique(np.concatenate([quality._words(pa.array([r.text]))[0] for r in texts.collect()]))
+    model = quality.smooth(quality.count_pairs(texts, words), words, 0, np.array([9, 5, 3, 2]))
+    counts = {r.pair: r.n for r in quality.count_pairs(texts, words).collect()}
+    size = len(words) + quality.FIRST_WORD
+    pairs = np.arange(size)[:, None] << quality.WORD_BITS | np.arange(size)
+    n = np.array([counts.get(p, 0) for p in pairs.ravel().tolist()])
+    assert np.allclose(np.exp(model.log_chance(pairs.ravel(), n)).reshape(size, size).sum(axis=1), 1, atol=1e-9)
+
+
+def _plain_perplexities(rows: list[tuple], trusted: set[int], vocabulary: int) -> dict[int, float]:
+    """Perplexity by dictionaries: pairs that a trusted text alone has are unseen for it."""
+    split = {i: re.findall(r"[a-z0-9]+|[^a-z0-9\s]+", t.lower()) for i, t in rows if t}
+    seen = Counter(w for i in split if i in trusted for w in split[i])
+    least = next(k for k in itertools.count(1) if sum(n >= k for n in seen.values()) <= vocabulary)
+    known = {w for w, n in seen.items() if n >= least}
+    lines = {i: ["<edge>", *[w if w in known else "<other>" for w in t], "<edge>"] for i, t in split.items()}
+    pairs, texts = Counter(), Counter()
+    for i in trusted & lines.keys():
+        pairs.update(zip(lines[i], lines[i][1:]))
+        texts.update(set(zip(lines[i], lines[i][1:])))
+    before = Counter(w for _, w in pairs)
+
+    def cuts(counts: Counter) -> list[float]:
+        a, b, c, d = (max(sum(n == k for n in counts.values()), 1) for k in (1, 2, 3, 4))
+        y = a / (a + 2 * b)
+        return [0, *[min(max(x, 0), top) for x, top in ((1 - 2 * y * b / a, 0.95), (2 - 3 * y * c / b, 1.95), (3 - 4 * y * d / c, 2.95))]]
+
+    high, low = cuts(pairs), cuts(before)
+    free = sum(low[min(n, 3)] for n in before.values()) / len(pairs)
+    total, spare = Counter(), Counter()
+    for (v, _), n in pairs.items():
+        total[v] += n
+        spare[v] += high[min(n, 3)]
+
+    def chance(v: str, w: str, n: int) -> float:
+        p = (before[w] - low[min(before[w], 3)]) / len(pairs) + free / (len(known) + 2)
+        p = (n - high[min(n, 3)] + spare[v] * p) / total[v] if total[v] else p
+        return p / max(len(seen) - len(known), 1) if w == "<other>" else p
+
+    return {i: math.exp(-sum(math.log(chance(v, w, pairs[v, w] if i not in trusted or texts[v, w] > 1 else 0)) for v, w in zip(t, t[1:])) / (len(t) - 1))
+            for i, t in lines.items()}
+
+
+@pytest.mark.parametrize(("vocabulary", "held"), [(1000, 1000), (40, 0), (40, 25)])
+def test_quality_of_texts(spark, vocabulary, held):
+    rng, words = random.Random(5), _words(5, 60)
+    rows = [(i, " ".join(rng.choices(words, range(60, 0, -1), k=rng.randint(1, 50))) + rng.choice([".", " !?", ""])) for i in range(80)]
+    rows += [(80, rows[0][1]), (81, "Never, seen: WORDS"), (82, ""), (83, None), (84, " \n ")]
+    trusted = {*range(0, 80, 2), 82, 83, 999}
+    docs = spark.createDataFrame([(i, t, "en" if (i or 1) % 3 else "fr") for i, t in [*rows, rows[1], (None, rows[1][1])]], "doc_id bigint, text string, lang string").repartition(3)
+    found = quality.judge_quality(docs, spark.createDataFrame([(i,) for i in trusted], "doc_id bigint"), 0.9, most_words=vocabulary, most_held=held).collect()
+    want = _plain_perplexities(rows, trusted, vocabulary)
+    assert sorted(str(r.doc_id) for r in found) == sorted(str(i) for i in [*range(85), 1, None])
+    for r in found:
+        i = 1 if r.doc_id is None else r.doc_id
+        assert r.perplexity == (pytest.approx(want[i], rel=1e-5) if i in want else None)
+        same = sorted(want[j] for j in trusted & want.keys() if bool(j % 3) == (r.lang == "en"))
+        assert r.threshold == pytest.approx(same[math.ceil(0.9 * len(same)) - 1], rel=1e-5)
+        assert r.good == (i in want and r.perplexity <= r.threshold)
+
+
+def test_shuffled_words_are_poor_text(spark):
+    sentences = [_words(i, 12) for i in range(30)]
+    rng = random.Random(3)
+    texts = [[w for s in rng.sample(sentences, 6) for w in s] for _ in range(120)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(1000 + i, " ".join(rng.sample(t, len(t)))) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id bigint, text string, lang string")
+    found = quality.judge_quality(docs, spark.range(60).toDF("doc_id")).where("good").select("doc_id").collect()
+    assert len(found) > 110 and all(r.doc_id < 1000 for r in found)
 
 
 def test_pieces_match_the_library(docs):

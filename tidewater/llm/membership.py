@@ -59,3 +59,26 @@ def rows_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
             yield batch.filter(pa.array(may_hold(held.value, keys.fill_null(0).to_numpy()) & keys.is_valid().to_numpy(zero_copy_only=False)))
 
     return df.mapInArrow(run, df.schema).join(ids.toDF(column).hint("merge"), column, "left_semi")
+
+
+def exact_members(ids: DataFrame, among: DataFrame) -> Broadcast:
+    """Spread what tells exactly which ids of ``among`` are in ``ids``, so that their rows can stay where they are.
+
+    Besides the bit map, these are the few ids that it lets through by mistake.
+    """
+    held = bit_map(ids.select(F.col(ids.columns[0]).cast("bigint").alias("id")))
+
+    def passed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column(0).drop_null()
+            yield pa.record_batch({"id": found.filter(pa.array(may_hold(held.value, found.to_numpy())))})
+
+    wrong = among.mapInArrow(passed, "id bigint").join(ids.toDF("id"), "id", "left_anti").distinct().toArrow()
+    return ids.sparkSession.sparkContext.broadcast((held.value, np.sort(wrong.column("id").to_numpy())))
+
+
+def is_member(members: tuple[np.ndarray, np.ndarray], ids: pa.Array) -> np.ndarray:
+    """True for every id that is in the table; null never is."""
+    words, wrong = members
+    keys = ids.fill_null(0).to_numpy()
+    return may_hold(words, keys) & ~np.isin(keys, wrong) & ids.is_valid().to_numpy(zero_copy_only=False)
