@@ -6,7 +6,9 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -189,6 +191,24 @@ def test_quality_of_texts(spark, vocabulary, held):
         assert r.good == (i in want and r.perplexity <= r.threshold)
 
 
+def test_quality_frees_its_disk_step_by_step(spark):
+    """Of its shuffles, only that of the kept pair counts may still have files in the end."""
+    folders = [str(d) for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffles() -> set[str]:
+        return {f.name.split("_")[1] for d in folders for f in Path(d).rglob("shuffle_*.data")}
+
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, setting = shuffles(), spark.conf.get(name)
+    texts = spark.createDataFrame([(i, " ".join(_words(i % 9, 40))) for i in range(40)], "doc_id bigint, text string")
+    scored = quality.score_texts(texts, spark.range(20).toDF("doc_id"), most_held=0)
+    end = time.monotonic() + 10
+    while len(shuffles() - before) > 1 and time.monotonic() < end:
+        time.sleep(0.1)
+    assert len(shuffles() - before) <= 1
+    assert spark.conf.get(name) == setting and scored.where("perplexity > 0").count() == 40
+
+
 def test_shuffled_words_are_poor_text(spark):
     sentences = [_words(i, 12) for i in range(30)]
     rng = random.Random(3)

@@ -13,6 +13,7 @@ with that of other texts, pairs that no other trusted text has count as unseen f
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,15 +104,21 @@ def count_pairs(docs: DataFrame, words: np.ndarray, slices: Slices = text_slices
     return docs.mapInArrow(count, "pair bigint, n bigint, texts bigint").groupBy("pair").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _persist_by_key(counts: DataFrame) -> DataFrame:
     """Keep grouped rows in the partitions of their keys, so that a join by key doesn't move them again."""
-    conf, name = counts.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    before = conf.get(name)
-    conf.set(name, "false")
-    try:
+    with _setting(counts.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "false"):
         return counts.persist()
-    finally:
-        conf.set(name, before)
 
 
 def discounts(numbers: np.ndarray) -> np.ndarray:
@@ -178,6 +185,12 @@ def score_texts(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_i
     ``most_words`` bounds the vocabulary.  ``most_held`` says how many pairs every task
     holds; it changes no result, since a join finds the others.
     """
+    # Each step's shuffle files go when the step ends, not when the driver next collects garbage.
+    with _setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return _score_texts(docs, trusted_ids, id_column, text_column, most_words, most_held)
+
+
+def _score_texts(docs: DataFrame, trusted_ids: DataFrame, id_column: str, text_column: str, most_words: int, most_held: int) -> DataFrame:
     spark = docs.sparkSession
     folder, context = new_work_dir(spark, "quality"), spark.sparkContext
     named = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
@@ -222,6 +235,8 @@ def score_texts(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_i
         inputs = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{id_column}`").cast("bigint").alias("__id"), F.col(f"`{text_column}`").alias("__text"))
         new = StructType.fromDDL("trusted boolean, __n bigint, __sum double, __rare array<bigint>")
         rows = save(spark, inputs.mapInArrow(look_up, StructType([*kept, *new])).withColumn("__row", F.monotonically_increasing_id()), folder, "rows")
+        for table in (often_held, shared, single):
+            table.destroy()
 
         def gain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
