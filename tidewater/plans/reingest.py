@@ -15,22 +15,22 @@ from tidewater.plans.deadletters import run_replay
 from tidewater.plans.stores import latest_ledger, ledger_save_job
 from tidewater.plans.streams import LISTING_JOB
 from tidewater.sinks.current import Database
-from tidewater.sinks.jdbc import q
+from tidewater.sinks.folder_tables import FolderTables
 from tidewater.sources.topic import Topic, read_topic
 from tidewater.streaming.job import read_ledger
 
 BOOKS = "stage string, run_key string, total bigint, finished bigint, error bigint, offset_sum bigint"
 
 
-def _books(spark: SparkSession, stage: str, ledger: str, counters: Database) -> tuple:
+def _books(spark: SparkSession, stage: str, ledger: str, counters: Database | FolderTables) -> tuple:
     """The job's status row and the sum of its latest offsets."""
-    status = counters.read(spark, q("RUN_STATUS")).first()
+    status = counters.run_status(spark).first()
     offsets = latest_ledger(spark, ledger, LISTING_JOB, "1").agg(F.sum("offset").alias("sum")).first()["sum"]
     return stage, status["run_key"], status["total"], status["finished"], status["error"], offsets
 
 
 def replay_and_reingest(spark: SparkSession, live: Topic, letters: DataFrame, cursors: str, root: str,
-                        counters: Database) -> DataFrame:
+                        counters: Database | FolderTables) -> DataFrame:
     """Ingest ``live``, replay ``letters`` into it and ingest what was sent.
 
     ``cursors`` is the ledger folder of the replay, ``root`` the job's own folder, where its
