@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from tidewater.plans import streams
+from pyspark.sql import functions as F
+
+from tests.test_streaming import file_topic
+from tidewater.plans import stores, streams
+from tidewater.plans.profiles import profile_text_decode
+from tidewater.plans.tables import table
 from tidewater.session import checkpoint_root, local_path, new_work_dir
 from tidewater.sinks.folder_tables import FolderTables
 
@@ -26,3 +31,18 @@ def test_a_retried_batch_counts_once(spark):
     for run, writer, batch_id, finished, error in [("a", "x", 0, 3, 1), ("a", "x", 1, 0, 0), ("b", "x", 0, 1, 1), ("a", "y", 0, 2, 0), ("a", "y", 0, 2, 0)]:
         store.count_batch(spark, run, f"{run}{writer}", batch_id, finished, error)
     assert sorted(map(tuple, store.run_status(spark).collect())) == [("a", 6, 5, 1), ("b", 2, 1, 1)]
+
+
+def test_newest_profiles_need_no_database(spark, tables):
+    before, newest = databases(spark), {}
+    times = {(r.partition, r.offset): r.timestamp for r in table(spark, tables, "profile_feed").collect()}
+    for r in profile_text_decode(spark, tables).where("id <> ''").collect():
+        rank = (times[r.partition, r.offset], r.partition, r.offset)
+        newest[r.id] = max(newest.get(r.id, (rank,)), (rank, (r.id, r.name, r.sex, r.height, r.partition, r.offset)))
+    expected = sorted(row for _, row in newest.values())
+    assert sorted(map(tuple, stores.profile_latest_per_id(spark, tables).collect())) == expected
+    topic = file_topic(spark, table(spark, tables, "profile_feed"), by=F.pmod(F.xxhash64("offset"), F.lit(2)))
+    root = new_work_dir(spark, "profiles")
+    again = stores.upsert_profiles_job(spark, topic, root, FolderTables(f"{root}/tables"), max_per_trigger=1)
+    assert sorted(map(tuple, again.collect())) == expected
+    assert databases(spark) == before
