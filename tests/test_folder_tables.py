@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.test_streaming import file_topic
 from tidewater.plans import stores, streams
+from tidewater.plans.price_history import item_price_history
 from tidewater.plans.profiles import profile_text_decode
 from tidewater.plans.tables import table
 from tidewater.session import checkpoint_root, local_path, new_work_dir
-from tidewater.sinks.folder_tables import FolderTables
+from tidewater.sinks.current import GROUP
+from tidewater.sinks.folder_tables import FolderRecords, FolderTables
+from tidewater.spec import RecordSpec
 
 
 def databases(spark) -> set[Path]:
@@ -46,3 +49,20 @@ def test_newest_profiles_need_no_database(spark, tables):
     again = stores.upsert_profiles_job(spark, topic, root, FolderTables(f"{root}/tables"), max_per_trigger=1)
     assert sorted(map(tuple, again.collect())) == expected
     assert databases(spark) == before
+
+
+def test_price_history_needs_no_database(spark, tables):
+    before = databases(spark)
+    assert item_price_history(spark, tables).count() > 0
+    assert databases(spark) == before
+
+
+def test_a_record_that_changes_its_group_leaves_the_old_one(spark):
+    store, spec = FolderTables(new_work_dir(spark, "records")), RecordSpec("", keys=("k",), order=("at",), groups=("g",))
+    for batch_id, rows in [(0, [("a", "x", 1), ("b", "x", 1), ("c", "y", 1)]), (1, [("a", "y", 2), ("b", "z", 0)]), (2, [("b", "y", 3)]), (2, [("b", "y", 3)])]:
+        records = FolderRecords(store, "RECORDS", spec, batch_id, "w")
+        records.add(spark.createDataFrame(rows, "k string, g string, at int"))
+        counts = records.of_changed_groups(spark).groupBy(GROUP, "g").agg(F.count("*").alias("n"))
+        assert store.replace_results(counts, records.changed_groups(spark), "COUNTS", batch_id, "w") is None
+    assert [tuple(r) for r in store.results(spark, "COUNTS").select("g", "n").collect()] == [("y", 3)]
+    assert store.replace_results(counts.drop("n"), records.changed_groups(spark), "COUNTS", 3, "w") == "DATABASE_COLUMN_MISMATCH"

@@ -9,13 +9,12 @@ from tidewater.functions.prices import clean_price
 from tidewater.operators.asof import as_of_join
 from tidewater.operators.ranking import previous_in_group, row_number_per_group
 from tidewater.plans.orders import ORDER_TIME_PATTERN
-from tidewater.plans.stores import derby_url
 from tidewater.plans.streams import (LISTING_TOPIC, LISTING_UPDATE_TIME, ORDER_TOPIC, ORDER_UPDATE_TIME, error_topic,
                                      listing_topic)
 from tidewater.plans.tables import good_listings
 from tidewater.session import new_work_dir
 from tidewater.sinks.files import read_batch_folders, write_batch_folder
-from tidewater.sinks.jdbc import read_table
+from tidewater.sinks.folder_tables import FolderTables
 from tidewater.sources.topic import Topic
 from tidewater.spec import (LISTING_SCHEMA_NOTATION, ORDER_SCHEMA_NOTATION, FunctionSpec, InputSpec, JobSpec, RecordSpec,
                             SinkSpec)
@@ -92,16 +91,16 @@ def price_periods(crawls: DataFrame) -> DataFrame:
 
 def price_history_job(spark: SparkSession, topic: Topic, root: str, files_per_batch: int = 0) -> DataFrame:
     """Keep the price periods in a table; a late crawl corrects those of its item."""
-    url = derby_url(root)
+    tables = FolderTables(f"{root}/tables")
     spec = JobSpec(
         "item_price_history", "1", LISTING_UPDATE_TIME,
         InputSpec(LISTING_TOPIC, "json", LISTING_SCHEMA_NOTATION, max_offsets_per_trigger=files_per_batch),
         functions=(FunctionSpec("clean_price", SQL_FUNCTIONS["clean_price"]),),
         records=RecordSpec(CRAWLED_PRICES_SQL, keys=("platform", "item_id", "fetch_time"),
                            order=("message_time", "partition", "offset"), groups=("platform", "item_id")),
-        step=price_periods, sinks=(SinkSpec("history", "table", {"url": url, "table": "PRICE_HISTORY"}),))
+        step=price_periods, sinks=(SinkSpec("history", "table", {"folder": tables.path, "table": "PRICE_HISTORY"}),))
     start_current_job(spark, spec, topic, root, error_topic(root, topic.name)).wait()
-    return read_table(spark, url, "PRICE_HISTORY", partition_column="valid_from").drop("changed_group")
+    return tables.results(spark, "PRICE_HISTORY").drop("changed_group")
 
 
 def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
